@@ -2,8 +2,9 @@
 
 A description file may have been landed several times. Its current version
 is the row with the latest ``modified_at``; ties go to the greatest body.
-The body is parsed once, after choosing the current version, against the
-declared field schema in :data:`stripeforge.schemas.DESCRIPTION_FIELDS`.
+Each body is parsed once against the declared field schema in
+:data:`stripeforge.schemas.DESCRIPTION_FIELDS`; unknown fields are skipped
+by the parser and stay untouched in the body.
 """
 
 from __future__ import annotations
@@ -87,13 +88,23 @@ def parse_description_fields(df: DataFrame, body: str = "body") -> DataFrame:
 def scan_descriptions(descriptions: DataFrame, keep_body: bool = False) -> DataFrame:
     """Current version of each description file with its parsed fields.
 
+    Each landed row is parsed once, map-side, and the current version is
+    chosen by ``max`` over ``(modified_at, body, fields...)``. Parsing before
+    the aggregate keeps later filters on parsed fields above it, so the
+    optimizer can never copy the parser into a pushed-down predicate.
+
     Columns: ``dsc_file, modified_at, parse_ok, image_id, json_name,
     pixels_x, pixels_y, benign_malignant, diagnosis, diagnosis_confirm_type``
     (and ``body`` when ``keep_body``).
     """
-    parsed = parse_description_fields(current_versions(descriptions))
-    columns = list(SCAN_COLUMNS) + (["body"] if keep_body else [])
-    return parsed.select(*columns)
+    fields = list(SCAN_COLUMNS[2:])
+    parsed = parse_description_fields(descriptions.select("dsc_file", "modified_at", "body"))
+    latest = F.max(F.struct("modified_at", "body", *fields)).alias("_v")
+    current = parsed.groupBy("dsc_file").agg(latest)
+    columns = ["dsc_file"] + [F.col(f"_v.{c}").alias(c) for c in SCAN_COLUMNS[1:]]
+    if keep_body:
+        columns.append(F.col("_v.body").alias("body"))
+    return current.select(*columns)
 
 
 def usable_descriptions(scan: DataFrame) -> DataFrame:
