@@ -31,36 +31,43 @@ def origin_of(path_col: str = "img_path"):
 
 
 def raster_status(catalog_keys: DataFrame, rasters: DataFrame) -> DataFrame:
-    """``dsc_file, origin, status, height, width, n_channels`` from metadata only.
+    """Catalog keys with ``status, height, width, n_channels`` from raster metadata only.
 
-    ``catalog_keys`` holds ``dsc_file`` and ``origin``. Status is
-    ``'missing'`` without a raster, ``'undecodable'`` when its height is not
-    positive, else ``'ok'``.
+    ``catalog_keys`` holds ``dsc_file``, ``origin`` and any columns to carry
+    along. Status is ``'missing'`` without a raster, ``'undecodable'`` when
+    its height is not positive, else ``'ok'``.
     """
     meta = rasters.select("origin", "height", "width", "n_channels")
     joined = catalog_keys.join(meta, "origin", "left")
     status = (F.when(F.col("height").isNull(), F.lit("missing"))
               .when(F.col("height") <= 0, F.lit("undecodable"))
               .otherwise(F.lit("ok")))
-    return joined.select("dsc_file", "origin", status.alias("status"), "height", "width", "n_channels")
+    return joined.withColumn("status", status)
 
 
 def attach_rasters(catalog: DataFrame, rasters: DataFrame,
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """One row per catalog row (with ``img_path``): status and, when ok, the raster.
 
-    Columns: ``dsc_file, status, height, width, n_channels, data``.
+    Columns: ``dsc_file, status, height, width, n_channels, data`` and the
+    catalog columns named in ``carry``. Statuses come from raster metadata;
+    only rasters of ok images are read with their pixels, joined to the
+    catalog keys (broadcast under a checked row count, so pixel rows stay
+    where they are read).
     """
-    keys = catalog.select("dsc_file", origin_of().alias("origin"))
+    carry = list(carry)
+    keys = catalog.select("dsc_file", origin_of().alias("origin"), *carry)
     status = raster_status(keys, rasters)
-    ok_keys = status.where(F.col("status") == "ok").select("dsc_file", "origin")
+    ok_keys = status.where(F.col("status") == "ok").select("dsc_file", "origin", *carry)
     pixels = rasters.select("origin", "height", "width", "n_channels", "data").join(
         sized_broadcast(ok_keys, max_broadcast_rows), "origin")
-    ok_rows = pixels.select("dsc_file", F.lit("ok").alias("status"), "height", "width", "n_channels", "data")
+    ok_rows = pixels.select("dsc_file", F.lit("ok").alias("status"), "height", "width", "n_channels",
+                            "data", *carry)
     other = status.where(F.col("status") != "ok").select(
         "dsc_file", "status", *[F.lit(None).cast(t).alias(c) for c, t in
                                 (("height", "int"), ("width", "int"), ("n_channels", "int"),
-                                 ("data", "binary"))])
+                                 ("data", "binary"))], *carry)
     return ok_rows.unionByName(other)
 
 
