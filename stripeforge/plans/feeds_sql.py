@@ -30,7 +30,7 @@ parsed_versions AS (
   FROM versions),
 history AS (
   SELECT dsc_file, CAST(count(*) AS BIGINT) AS versions, min(modified_at) AS first_at, max(modified_at) AS last_at,
-         arg_min(label, (modified_at, body)) AS label_first
+         min({'t': modified_at, 'b': body, 'l': label}).l AS label_first
   FROM parsed_versions GROUP BY dsc_file HAVING count(*) > 1)
 SELECT h.dsc_file, h.versions, h.first_at, h.last_at, h.label_first, s.benign_malignant AS label_last,
        h.label_first IS DISTINCT FROM s.benign_malignant AS label_changed

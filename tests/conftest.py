@@ -22,6 +22,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture()
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="run-")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")
