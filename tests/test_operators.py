@@ -246,3 +246,28 @@ def test_filter_by_label_exact(spark, label):
     scan = spark.createDataFrame([("a", "x", label), ("b", "y", label + " "), ("c", "z", None)],
                                  "dsc_file string, image_id string, benign_malignant string")
     assert [r.dsc_file for r in ls.filter_by_label(scan, label).collect()] == ["a"]
+
+
+def test_classifier_separates_held_out_stripes(spark):
+    import random
+
+    from stripeforge.operators import classifier as clf
+
+    rng = random.Random(7)
+
+    def stripe(malignant):
+        base = (170, 60, 60) if malignant else (60, 60, 170)
+        return bytes(max(0, min(255, c + rng.randint(-50, 50))) for _ in range(200) for c in base)
+
+    rows = []
+    for i in range(240):
+        dataset = "train" if i < 160 else ("val" if i < 200 else "test")
+        rows.append((dataset, f"s{i}.jpg", i % 2, stripe(i % 2 == 1)))
+    df = spark.createDataFrame(rows, "dataset string, stripe_file string, binary_lesion_type bigint, data binary")
+    feats = clf.stripe_features(df.select("stripe_file", "data"))
+    scored = clf.train_and_score(df.drop("data").join(feats, "stripe_file"))
+    held_out = scored.collect()
+    accuracy = sum(r.prediction == r.binary_lesion_type for r in held_out) / len(held_out)
+    assert len(held_out) == 80 and accuracy > 0.95
+    aucs = {r.dataset: r.auc for r in clf.auc_by_dataset(scored).collect()}
+    assert aucs["val"] > 0.95 and aucs["test"] > 0.95
