@@ -27,7 +27,8 @@ def acceptable_name(name: Column) -> Column:
             & ~name.startswith("_") & ~name.startswith("."))
 
 
-def _filesystem(folder: str):
+def filesystem_for(folder: str):
+    """``(pyarrow file system, path)`` of a folder given as a path or URI."""
     from pyarrow import fs
 
     if "://" not in folder:
@@ -40,7 +41,7 @@ def _filesystem(folder: str):
 def _write_kernel(batches, folder, carry):
     import pyarrow as pa
 
-    filesystem, root = _filesystem(folder)
+    filesystem, root = filesystem_for(folder)
     filesystem.create_dir(root, recursive=True)
     for batch in batches:
         cols = batch.to_pydict()

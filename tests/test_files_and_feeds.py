@@ -94,3 +94,33 @@ def test_catalog_upsert_is_order_independent(spark, small_dir, scratch_dir):
     pq.write_table(newest_first.slice(0, 10), os.path.join(desc_dir, "repeat.parquet"))
     got = description_feeds.run_upsert_catalog(spark, desc_dir, files_dir, out)
     assert_same(got, duck(small_dir), feeds_sql.UPSERTED_CATALOG_SQL)
+
+
+def _mirror(folder, url, body, content_type, statuses):
+    import hashlib
+    import json
+
+    digest = hashlib.sha256(url.encode()).hexdigest()
+    if body is not None:
+        with open(os.path.join(folder, digest), "wb") as f:
+            f.write(body)
+    with open(os.path.join(folder, digest + ".meta"), "w") as f:
+        json.dump({"content_type": content_type, "statuses": statuses}, f)
+
+
+def test_fetch_retries_and_validates(spark, scratch_dir):
+    from stripeforge.sources.archive_client import MirrorTransport, fetch_urls
+
+    mirror = os.path.join(scratch_dir, "mirror")
+    os.makedirs(mirror)
+    jpeg = b"\xff\xd8" + b"\x01" * 20 + b"\xff\xd9"
+    _mirror(mirror, "u/ok-after-two", jpeg, "image/jpeg", [500, None, 200])
+    _mirror(mirror, "u/never", jpeg, "image/jpeg", [503])
+    _mirror(mirror, "u/truncated", jpeg[:-2], "image/jpeg", [200])
+    _mirror(mirror, "u/late", jpeg, "image/jpeg", [500] * 6 + [200])
+    urls = spark.createDataFrame([(u,) for u in ("u/ok-after-two", "u/never", "u/truncated", "u/late",
+                                                 "u/missing")], "url string")
+    got = {r.url: (r.status, r.attempts, r.valid) for r in
+           fetch_urls(urls, MirrorTransport(mirror), delay=0.0, validate=True, partitions=2).collect()}
+    assert got == {"u/ok-after-two": (200, 3, True), "u/never": (503, 6, False),
+                   "u/truncated": (200, 6, False), "u/late": (500, 6, False), "u/missing": (404, 6, False)}
