@@ -60,8 +60,11 @@ def attach_rasters(catalog: DataFrame, rasters: DataFrame,
     keys = catalog.select("dsc_file", origin_of().alias("origin"), *carry)
     status = raster_status(keys, rasters)
     ok_keys = status.where(F.col("status") == "ok").select("dsc_file", "origin", *carry)
+    # The ok keys are a subset of the catalog keys, so the catalog's row
+    # count bounds the broadcast.
+    small = catalog.count() <= max_broadcast_rows
     pixels = rasters.select("origin", "height", "width", "n_channels", "data").join(
-        sized_broadcast(ok_keys, max_broadcast_rows), "origin")
+        F.broadcast(ok_keys) if small else ok_keys, "origin")
     ok_rows = pixels.select("dsc_file", F.lit("ok").alias("status"), "height", "width", "n_channels",
                             "data", *carry)
     other = status.where(F.col("status") != "ok").select(

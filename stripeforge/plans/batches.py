@@ -2,7 +2,7 @@
 
 The stripes come from augmentation (:mod:`stripeforge.plans.images`); the
 jobs accept a written stripes table through ``stripes_path`` and otherwise
-cut the stripes from the catalog themselves.
+run augmentation once and read its written table.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stripeforge import presets
 from stripeforge.operators import batches as bt
-from stripeforge.plans.images import stripes as cut_stripes
+from stripeforge.plans.images import augment_images
 from stripeforge.plans.split import manifests, train_manifest
 from stripeforge.session import job_dir
 
@@ -20,7 +20,7 @@ from stripeforge.session import job_dir
 def _stripes(spark: SparkSession, tables_dir: str, stripes_path: str | None) -> DataFrame:
     if stripes_path:
         return spark.read.parquet(stripes_path)
-    return cut_stripes(spark, tables_dir)
+    return augment_images(spark, tables_dir)
 
 
 def manifest_stripe_coverage(spark: SparkSession, tables_dir: str, stripes_path: str | None = None,

@@ -43,6 +43,16 @@ def scan_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scanned(spark, tables_dir)
 
 
+def _write_quarantine(spark: SparkSession, scan: DataFrame, files: DataFrame, out: str,
+                      fail_on_image: bool) -> DataFrame:
+    rejected = cat.quarantine_descriptions(scan, files, keep_body=True)
+    rejected.write.parquet(f"{out}/quarantine")
+    stored = spark.read.parquet(f"{out}/quarantine")
+    if fail_on_image and stored.where("has_image").limit(1).count() > 0:
+        raise RuntimeError(f"descriptions with images were rejected; see {out}/quarantine")
+    return stored.select("dsc_file", "modified_at", "reason", "has_image")
+
+
 def quarantine_descriptions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             fail_on_image: bool = False) -> DataFrame:
     """Rejected current versions; writes them with their bodies to ``<out>/quarantine``.
@@ -51,14 +61,8 @@ def quarantine_descriptions(spark: SparkSession, tables_dir: str, out_dir: str |
     image waiting, i.e. when the catalog would lose that image.
     """
     out = out_dir or job_dir(spark, "quarantine")
-    rejected = cat.quarantine_descriptions(_scan(read_table(spark, tables_dir, "descriptions"),
-                                                 keep_body=True),
-                                           image_files(spark, tables_dir), keep_body=True)
-    rejected.write.parquet(f"{out}/quarantine")
-    stored = spark.read.parquet(f"{out}/quarantine")
-    if fail_on_image and stored.where("has_image").limit(1).count() > 0:
-        raise RuntimeError(f"descriptions with images were rejected; see {out}/quarantine")
-    return stored.select("dsc_file", "modified_at", "reason", "has_image")
+    scan = _scan(read_table(spark, tables_dir, "descriptions"), keep_body=True)
+    return _write_quarantine(spark, scan, image_files(spark, tables_dir), out, fail_on_image)
 
 
 def scan_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,15 +125,19 @@ def build_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                   fail_on_image: bool = False) -> DataFrame:
     """Build and write the catalog.
 
-    Writes ``<out>/catalog`` (Parquet, sorted by ``dsc_file`` so lookups by
-    key skip row groups), ``<out>/quarantine`` (rejected descriptions with
-    their bodies) and ``<out>/csv`` (the catalog as CSV with a header).
-    Returns the written catalog.
+    Descriptions are parsed once into ``<out>/scanned`` (current versions
+    with their bodies); from it the job writes ``<out>/quarantine``
+    (rejected descriptions with their bodies), ``<out>/catalog`` (Parquet,
+    sorted by ``dsc_file`` so lookups by key skip row groups) and
+    ``<out>/csv`` (the catalog as CSV with a header). Returns the written
+    catalog.
     """
     out = out_dir or job_dir(spark, "catalog")
     scan = _scan(read_table(spark, tables_dir, "descriptions"), keep_body=True)
+    scan.write.parquet(f"{out}/scanned")
+    scan = spark.read.parquet(f"{out}/scanned")
     files = image_files(spark, tables_dir)
-    quarantine_descriptions(spark, tables_dir, out, fail_on_image)
+    _write_quarantine(spark, scan, files, out, fail_on_image)
     built = cat.build_catalog(scan.drop("body"), files)
     built.sortWithinPartitions("dsc_file").write.parquet(f"{out}/catalog")
     stored = spark.read.schema(schemas.CATALOG).parquet(f"{out}/catalog")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stripeforge.operators import classifier as clf
-from stripeforge.plans.images import stripes as cut_stripes
+from stripeforge.plans.images import augment_images
 from stripeforge.plans.split import manifests
 from stripeforge.session import job_dir
 
@@ -18,7 +18,7 @@ def lesion_classifier(spark: SparkSession, tables_dir: str, stripes_path: str |
     the training rows) reads a small table instead of recomputing stripes.
     """
     out = out_dir or job_dir(spark, "lesion-classifier")
-    stripes = spark.read.parquet(stripes_path) if stripes_path else cut_stripes(spark, tables_dir)
+    stripes = spark.read.parquet(stripes_path) if stripes_path else augment_images(spark, tables_dir)
     labelled = manifests(spark, tables_dir).join(clf.stripe_features(stripes), "stripe_file")
     labelled.write.parquet(f"{out}/features")
     scored = clf.train_and_score(spark.read.parquet(f"{out}/features"))

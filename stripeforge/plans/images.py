@@ -19,7 +19,7 @@ from stripeforge.operators import images as img
 from stripeforge.operators import rasters as ras
 from stripeforge.plans.catalog import catalog, image_files
 from stripeforge.plans.split import split_catalog
-from stripeforge.session import job_dir
+from stripeforge.session import job_dir, materialize
 from stripeforge.sources.tables import read_table
 
 
@@ -110,10 +110,17 @@ def normalize_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return img.normalize_pixels(to_rgb(spark, tables_dir))
 
 
-def stripes(spark: SparkSession, tables_dir: str, stripe=presets.STORED_STRIPE_SIZE) -> DataFrame:
+def catalog_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Written ``dsc_file, img_path, lesion_type`` of the catalog, for raster joins."""
+    return materialize(catalog(spark, tables_dir, keep_path=True).select("dsc_file", "img_path", "lesion_type"),
+                       "catalog-keys")
+
+
+def stripes(spark: SparkSession, tables_dir: str, stripe=presets.STORED_STRIPE_SIZE,
+            keys: DataFrame | None = None) -> DataFrame:
     """Augmented stripes of every catalog image with a decodable raster (lazily)."""
-    attached = ras.attach_rasters(catalog(spark, tables_dir, keep_path=True), rasters(spark, tables_dir),
-                                  carry=["lesion_type"])
+    keys = keys if keys is not None else catalog_keys(spark, tables_dir)
+    attached = ras.attach_rasters(keys, rasters(spark, tables_dir), carry=["lesion_type"])
     ok = attached.where((F.col("status") == "ok") & F.col("lesion_type").isNotNull()
                         & (F.col("lesion_type") != ""))
     cut = img.augment(ok, stripe)
@@ -131,8 +138,10 @@ def augment_images(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     :func:`stripeforge.plans.stores.store_stripes`.
     """
     out = out_dir or job_dir(spark, "augment")
-    attached = ras.attach_rasters(catalog(spark, tables_dir, keep_path=True), rasters(spark, tables_dir))
-    (attached.where(F.col("status") != "ok").select("dsc_file", "status")
-     .write.parquet(f"{out}/missing_rasters"))
-    stripes(spark, tables_dir, stripe).sortWithinPartitions("stripe_file").write.parquet(f"{out}/stripes")
+    keys = catalog_keys(spark, tables_dir)
+    status = ras.raster_status(keys.select("dsc_file", ras.origin_of().alias("origin")),
+                               rasters(spark, tables_dir))
+    status.where(F.col("status") != "ok").select("dsc_file", "status").write.parquet(f"{out}/missing_rasters")
+    (stripes(spark, tables_dir, stripe, keys).sortWithinPartitions("stripe_file")
+     .write.parquet(f"{out}/stripes"))
     return spark.read.parquet(f"{out}/stripes")

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stripeforge import presets
 from stripeforge.operators import profile as prof
+from stripeforge.functions.sizes import with_size_measures
+from stripeforge.operators import catalog as cat_ops
 from stripeforge.plans.catalog import catalog, raw_catalog
+from stripeforge.session import materialize
 
 
 def count_by(spark: SparkSession, tables_dir: str,
@@ -59,8 +62,14 @@ def column_range(spark: SparkSession, tables_dir: str,
 
 def profile_catalog(spark: SparkSession, tables_dir: str,
                     bin_size: int = presets.HISTOGRAM_BIN) -> DataFrame:
-    """The six profile reports in one table."""
-    return prof.profile_catalog(raw_catalog(spark, tables_dir), catalog(spark, tables_dir), bin_size)
+    """The six profile reports in one table.
+
+    The raw catalog is written once; the cleaned catalog and all six
+    reports derive from that table, so descriptions are parsed once.
+    """
+    raw = materialize(raw_catalog(spark, tables_dir), "raw-catalog")
+    cleaned = with_size_measures(cat_ops.clean_labels(raw))
+    return prof.profile_catalog(raw, cleaned, bin_size)
 
 
 def approx_size_quantiles(spark: SparkSession, tables_dir: str,

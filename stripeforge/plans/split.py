@@ -10,16 +10,17 @@ from stripeforge.functions.names import stripe_name as _stripe_name
 from stripeforge.operators import manifests as man
 from stripeforge.operators import split as sp
 from stripeforge.plans.catalog import catalog
-from stripeforge.session import job_dir
+from stripeforge.session import job_dir, materialize
 
 
 def split_catalog(spark: SparkSession, tables_dir: str, seed=presets.SEED) -> DataFrame:
     cat = catalog(spark, tables_dir).select("dsc_file", "lesion_type", "diagnosis", "resolution")
-    return sp.stratified_split(cat, seed=seed)
+    return sp.stratified_split(materialize(cat, "split-input"), seed=seed)
 
 
 def manifests(spark: SparkSession, tables_dir: str, seed=presets.SEED) -> DataFrame:
-    return man.build_manifests(split_catalog(spark, tables_dir, seed))
+    """Manifest rows of all splits, from a written split (cheap to read twice)."""
+    return man.build_manifests(materialize(split_catalog(spark, tables_dir, seed), "split"))
 
 
 def train_manifest(spark: SparkSession, tables_dir: str, seed=presets.SEED) -> DataFrame:
@@ -34,7 +35,7 @@ def stratum_quotas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratum_position(spark: SparkSession, tables_dir: str, seed=presets.SEED) -> DataFrame:
     """Seeded 1-based position of each image in its stratum."""
-    cat = catalog(spark, tables_dir).select("dsc_file", "diagnosis", "resolution")
+    cat = materialize(catalog(spark, tables_dir).select("dsc_file", "diagnosis", "resolution"), "split-input")
     return sp.stratum_position(cat, seed=seed).select("dsc_file", "diagnosis", "resolution",
                                                       "position", "stratum_size")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stripeforge import presets
 from stripeforge.functions.codecs import register_jpeg_encoder
-from stripeforge.plans.images import stripes as cut_stripes
+from stripeforge.plans.images import augment_images
 from stripeforge.session import job_dir
 from stripeforge.sources.descriptions import current_versions
 from stripeforge.sources.named_files import write_named_files
@@ -40,7 +40,7 @@ def store_stripes(spark: SparkSession, tables_dir: str, stripes_path: str | None
     """
     out = out_dir or job_dir(spark, "stored-stripes")
     fn = register_jpeg_encoder(spark)
-    source = spark.read.parquet(stripes_path) if stripes_path else cut_stripes(spark, tables_dir, stripe)
+    source = spark.read.parquet(stripes_path) if stripes_path else augment_images(spark, tables_dir, stripe=stripe)
     encoded = source.select("stripe_file", "width", "height",
                             F.expr(f"{fn}(data, width, height)").alias("jpeg"))
     result = write_named_files(encoded, "stripe_file", "jpeg", f"{out}/stripes", carry=["width", "height"])

@@ -99,3 +99,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("stripeforge", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a new folder of the shared job area and read it back.
+
+    Used where one expensive intermediate (parsed descriptions, the catalog,
+    stripes) feeds several branches of a plan: each branch then scans the
+    written table instead of recomputing it, and the lineage is cut, so a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
