@@ -47,8 +47,8 @@ listed_files AS (
          ext, hidden, length
   FROM file_parts),
 image_choices AS (
-  SELECT stem, arg_min(ext, prio) AS img_ext FROM (
-    SELECT stem, ext, CASE ext WHEN '.jpeg' THEN 0 WHEN '.jpg' THEN 1 WHEN '.png' THEN 2 END AS prio
+  SELECT stem, arg_min(ext, prio) AS img_ext, arg_min(path, prio) AS img_path FROM (
+    SELECT stem, ext, path, CASE ext WHEN '.jpeg' THEN 0 WHEN '.jpg' THEN 1 WHEN '.png' THEN 2 END AS prio
     FROM listed_files) WHERE prio IS NOT NULL GROUP BY stem)"""
 
 # The raw seven-column catalog and the cleaned eleven-column catalog.

@@ -4,8 +4,8 @@ tables and on tables with nulls, repeated rows and repeated keys."""
 import pytest
 
 from compare import assert_same, duck
-from stripeforge.plans import archive, archive_sql, catalog, catalog_sql, feeds, feeds_sql
-from stripeforge.plans import profile, profile_sql, split, split_sql
+from stripeforge.plans import archive, archive_sql, batches, catalog, catalog_sql, feeds, feeds_sql
+from stripeforge.plans import images, images_sql, profile, profile_sql, split, split_sql, stores
 
 CASES = [
     (profile.count_by, profile_sql.COUNT_BY_RESOLUTION_EXT_SQL),
@@ -67,6 +67,13 @@ CASES = [
     (feeds.stuck_fetches, feeds_sql.STUCK_FETCHES_SQL),
     (feeds.description_change_feed, feeds_sql.DESCRIPTION_CHANGES_SQL),
     (feeds.upsert_catalog, feeds_sql.UPSERTED_CATALOG_SQL),
+    (images.validate_images, images_sql.VALIDATED_IMAGES_SQL),
+    (images.attach_rasters, images_sql.ATTACHED_RASTERS_SQL),
+    (images.size_mismatch, images_sql.SIZE_MISMATCH_SQL),
+    (images.duplicate_rasters, images_sql.DUPLICATE_RASTERS_SQL),
+    (batches.manifest_stripe_coverage, images_sql.STRIPE_COVERAGE_SQL),
+    (stores.store_descriptions, images_sql.STORED_DESCRIPTIONS_SQL),
+    (stores.store_stripes, images_sql.STORED_STRIPES_SQL),
 ]
 
 
