@@ -115,3 +115,30 @@ def test_spark_transforms_match_kernels(spark):
     norm = img.normalize_pixels(img.to_rgb(df)).where("origin = 'b'").collect()[0]
     assert norm.shape == [2, 3, 3]
     assert all(0.0 <= v <= 1.0 and abs(v * 255 - round(v * 255)) < 1e-9 for v in norm["values"])
+
+
+def test_augmented_stripes_equal_kernels_applied_by_hand(spark, small_dir, scratch_dir):
+    from stripeforge import presets
+    from stripeforge.plans import images as jobs
+
+    stripes = {r.stripe_file: r for r in
+               jobs.augment_images(spark, small_dir, out_dir=scratch_dir).collect()}
+    attached = jobs.attach_rasters(spark, small_dir).where("status = 'ok'").collect()
+    labels = {r.dsc_file: r.lesion_type for r in
+              jobs.catalog(spark, small_dir).select("dsc_file", "lesion_type").collect()}
+    expected = {}
+    for row in attached:
+        label = labels[row.dsc_file]
+        if not label:
+            continue
+        angles, flips = presets.variants_for(label)
+        image = px.prepare(px.to_rgb(px.from_bytes(row.data, row.height, row.width, row.n_channels)), 20)
+        for angle in angles:
+            cut = px.center_crop(px.rotate(image, angle), 10, 20)
+            for name in flips:
+                tenths = int(np.floor(angle * 10))
+                key = f"{row.dsc_file}{label[0]}{tenths:04d}{name}.jpg"
+                expected[key] = np.ascontiguousarray(px.flip(cut, name)).tobytes()
+    assert set(stripes) == set(expected)
+    for key, data in expected.items():
+        assert stripes[key].data == data and (stripes[key].width, stripes[key].height) == (10, 20)
