@@ -2,9 +2,9 @@
 
 The raster table is by far the largest input. Statuses are computed from
 raster metadata only (no ``data`` column is read). Pixels are attached by
-joining the rasters to the catalog's key table, broadcast when its row
-count is under a checked bound, so pixel rows are never shuffled; above
-the bound the join falls back to a shuffle on ``origin``.
+joining the rasters to the catalog's key table, broadcast when the
+catalog's row count is under a checked bound, so pixel rows are never
+shuffled; above the bound the join falls back to a shuffle on ``origin``.
 """
 
 from __future__ import annotations
@@ -17,13 +17,9 @@ from pyspark.sql import functions as F
 from stripeforge import presets
 from stripeforge.sources.image_files import file_name
 
-# Largest key table (rows) that is broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+# Largest catalog (rows) whose keys are broadcast to every executor: a key
+# row (file name, path, label) is about 120 bytes, so at most about 60 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def origin_of(path_col: str = "img_path"):

@@ -142,3 +142,33 @@ def test_augmented_stripes_equal_kernels_applied_by_hand(spark, small_dir, scrat
     assert set(stripes) == set(expected)
     for key, data in expected.items():
         assert stripes[key].data == data and (stripes[key].width, stripes[key].height) == (10, 20)
+
+
+def test_batches_follow_epoch_order_and_carry_stripe_bytes(spark, small_dir, scratch_dir):
+    import hashlib
+
+    from stripeforge.plans import batches as jobs
+    from stripeforge.plans import images
+    from stripeforge.plans.split import train_manifest
+
+    stripes_path = f"{scratch_dir}/aug/stripes"
+    images.augment_images(spark, small_dir, out_dir=f"{scratch_dir}/aug")
+    data = {r.stripe_file: r.data for r in spark.read.parquet(stripes_path).collect()}
+    train = {r.stripe_file: r.binary_lesion_type for r in train_manifest(spark, small_dir).collect()}
+    present = sorted((hashlib.md5(f"42:epoch0:{f}".encode()).hexdigest(), f) for f in train if f in data)
+    order = [f for _, f in present]
+    full = len(order) // 8
+    assembled = {r.batch_id: r for r in jobs.assemble_batches(spark, small_dir, stripes_path=stripes_path,
+                                                              out_dir=f"{scratch_dir}/a").collect()}
+    assert sorted(assembled) == list(range(full))
+    for b, row in assembled.items():
+        files = order[b * 8:(b + 1) * 8]
+        assert row.files == files
+        assert row.y == [train[f] for f in files]
+        assert row.stripes == [data[f] for f in files]
+    built = {(r.epoch, r.batch_id): r for r in jobs.build_batches(spark, small_dir, stripes_path=stripes_path,
+                                                                  out_dir=f"{scratch_dir}/b").collect()}
+    assert sorted(built) == [(0, b) for b in range(full)]
+    first = built[(0, 0)]
+    assert first.shape == [8, 20, 10, 3]
+    assert first.x[3] == [v / 255.0 for v in data[order[3]]]
