@@ -2,7 +2,7 @@
 
 The log is the largest table, arrives with copies and late rows, and one
 withdrawn record may hold a large share of all rows. Every summary first
-removes copies by ``request_id`` (a shuffle on a unique key, so it is even
+removes copies of a request (a shuffle on whole rows, so it is even
 however skewed the records are), then aggregates with functions that
 combine map-side, so a hot record costs one partial row per partition.
 """
@@ -19,11 +19,16 @@ from stripeforge.functions.names import content_subtype, mask_seg_id
 
 
 def unique_requests(fetch_log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``request_id``; copies of a request are identical rows."""
+    """One row per ``request_id``.
+
+    Rows sharing a ``request_id`` are identical copies, so ``distinct`` over
+    the needed columns removes them: a hash aggregate with no buffers,
+    shuffled on the hash of whole rows, which spreads evenly.
+    """
     cols = list(columns) if columns else fetch_log.columns
     if "request_id" not in cols:
         cols = ["request_id"] + cols
-    return fetch_log.select(*cols).dropDuplicates(["request_id"])
+    return fetch_log.select(*cols).distinct()
 
 
 def status_class(status: Column) -> Column:
@@ -107,9 +112,9 @@ def asset_names(fetch_log: DataFrame, records: DataFrame, segmentations: DataFra
     ``<name>.<subtype>``, masks ``<name>_<skill>.<subtype>``; null when
     the name or the mask's skill is unknown.
     """
-    ok = (fetch_log.where((F.col("status") == F.lit(200)) & F.col("resource").isin("image", "mask"))
-          .select("request_id", "resource", "image_id", "url", "content_type")
-          .dropDuplicates(["request_id"]))
+    ok = unique_requests(
+        fetch_log.where((F.col("status") == F.lit(200)) & F.col("resource").isin("image", "mask")),
+        ["request_id", "resource", "image_id", "url", "content_type"])
     named = ok.join(records.select("image_id", "name"), "image_id", "left")
     named = named.withColumn("seg_id", F.when(F.col("resource") == "mask", mask_seg_id(F.col("url"))))
     with_skill = named.join(mask_skills(segmentations), "seg_id", "left")
