@@ -124,3 +124,44 @@ def test_fetch_retries_and_validates(spark, scratch_dir):
            fetch_urls(urls, MirrorTransport(mirror), delay=0.0, validate=True, partitions=2).collect()}
     assert got == {"u/ok-after-two": (200, 3, True), "u/never": (503, 6, False),
                    "u/truncated": (200, 6, False), "u/late": (500, 6, False), "u/missing": (404, 6, False)}
+
+
+def test_fetch_listing_pages_until_a_short_page(spark, scratch_dir):
+    import json
+
+    from stripeforge import presets
+    from stripeforge.plans.ingest import fetch_listing
+    from stripeforge.sources.archive_client import MirrorTransport
+
+    mirror = os.path.join(scratch_dir, "mirror")
+    os.makedirs(mirror)
+    # Made-up archive records for the test: 23 records in pages of 5.
+    records = [{"_id": f"{i:024x}", "name": f"DERM_{i:08d}"} for i in range(23)]
+    base = presets.ARCHIVE_BASE
+    for page in range(5):
+        url = base + presets.LISTING_PATH.format(limit=5, offset=page * 5)
+        body = json.dumps(records[page * 5:(page + 1) * 5]).encode()
+        _mirror(mirror, url, body, "application/json", [503, 200] if page == 2 else [200])
+    got = fetch_listing(spark, os.path.join(scratch_dir, "out"), MirrorTransport(mirror), page_size=5,
+                        pages_per_round=2, delay=0.0)
+    assert sorted((r.image_id, r.name) for r in got.collect()) == \
+        sorted((r["_id"], r["name"]) for r in records)
+
+
+def test_image_folder_reads_written_stripes(spark, scratch_dir):
+    from stripeforge.functions.codecs import register_jpeg_encoder
+    from stripeforge.sources.image_folder import read_files, read_rasters
+
+    fn = register_jpeg_encoder(spark)
+    rgb = bytes((x * 7) % 256 for x in range(10 * 20 * 3))
+    df = spark.createDataFrame([("a.jpg", rgb, 10, 20)], "name string, data binary, width int, height int")
+    folder = os.path.join(scratch_dir, "imgs")
+    write_named_files(df.selectExpr("name", f"{fn}(data, width, height) AS jpeg"), "name", "jpeg",
+                      folder).collect()
+    with open(os.path.join(folder, "broken.jpg"), "wb") as f:
+        f.write(b"not an image")  # deliberately corrupt file, made up for the test
+    files = {os.path.basename(r.path): r.length for r in read_files(spark, folder).collect()}
+    assert set(files) == {"a.jpg", "broken.jpg"}
+    rasters = {os.path.basename(r.origin): (r.width, r.height, r.n_channels) for r in
+               read_rasters(spark, folder).collect()}
+    assert rasters == {"a.jpg": (10, 20, 3), "broken.jpg": (-1, -1, -1)}
