@@ -79,18 +79,16 @@ def _normalize_batches(batches, shape):
     import numpy as np
     import pyarrow as pa
 
-    shape_value = list(shape)
+    schema = pa.schema([("epoch", pa.int32()), ("batch_id", pa.int64()), ("shape", pa.list_(pa.int32())),
+                        ("x", pa.list_(pa.list_(pa.float64()))), ("y", pa.list_(pa.int64()))])
     for batch in batches:
         cols = batch.to_pydict()
-        xs = []
-        for stripes in cols["stripes"]:
-            xs.append([(np.frombuffer(s, dtype=np.uint8) / 255.0).tolist() for s in stripes])
-        yield pa.RecordBatch.from_pydict({
-            "epoch": cols["epoch"], "batch_id": cols["batch_id"],
-            "shape": [shape_value] * batch.num_rows, "x": xs, "y": cols["y"]},
-            schema=pa.schema([("epoch", pa.int32()), ("batch_id", pa.int64()),
-                              ("shape", pa.list_(pa.int32())), ("x", pa.list_(pa.list_(pa.float64()))),
-                              ("y", pa.list_(pa.int64()))]))
+        # One output batch per mini-batch: its doubles are 8 times its bytes.
+        for i in range(batch.num_rows):
+            x = [(np.frombuffer(s, dtype=np.uint8) / 255.0).tolist() for s in cols["stripes"][i]]
+            yield pa.RecordBatch.from_pydict(
+                {"epoch": [cols["epoch"][i]], "batch_id": [cols["batch_id"][i]], "shape": [list(shape)],
+                 "x": [x], "y": [cols["y"][i]]}, schema=schema)
 
 
 def normalize_batches(assembled: DataFrame, batch_size: int = presets.BATCH_SIZE,

@@ -137,15 +137,17 @@ def _normalize_kernel(batches):
     import numpy as np
     import pyarrow as pa
 
+    schema = pa.schema([("origin", pa.string()), ("shape", pa.list_(pa.int32())),
+                        ("values", pa.list_(pa.float64()))])
     for batch in batches:
         cols = batch.to_pydict()
-        values = [np.frombuffer(d, dtype=np.uint8) / 255.0 for d in cols["data"]]
-        flat = pa.array(np.concatenate(values) if values else np.zeros(0), type=pa.float64())
-        offsets = pa.array(np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32))
-        shape = pa.array([[h, w, 3] for h, w in zip(cols["height"], cols["width"])], type=pa.list_(pa.int32()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cols["origin"], pa.string()), shape, pa.ListArray.from_arrays(offsets, flat)],
-            names=["origin", "shape", "values"])
+        # One output batch per image: its doubles are 8 times its bytes.
+        for origin, height, width, data in zip(cols["origin"], cols["height"], cols["width"], cols["data"]):
+            values = np.frombuffer(data, dtype=np.uint8) / 255.0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([origin], pa.string()), pa.array([[height, width, 3]], pa.list_(pa.int32())),
+                 pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))],
+                schema=schema)
 
 
 def normalize_pixels(rgb: DataFrame) -> DataFrame:
