@@ -20,6 +20,43 @@ from stripeforge.functions import pixels as px
 from stripeforge.session import ship_package
 
 
+# Output batches of the pixel kernels are flushed at about this many bytes,
+# so a task holds a few full-size stripes at a time, not a whole image's set.
+FLUSH_BYTES = 16 * 1024 * 1024
+
+
+class _Rows:
+    """Collects output rows of one schema and hands out bounded Arrow batches."""
+
+    def __init__(self, schema, flush_bytes: int = FLUSH_BYTES):
+        self.schema = schema
+        self.flush_bytes = flush_bytes
+        self._reset()
+
+    def _reset(self):
+        self.columns = {name: [] for name in self.schema.names}
+        self.size = 0
+
+    def add(self, nbytes: int, **values):
+        for name, value in values.items():
+            self.columns[name].append(value)
+        self.size += nbytes
+
+    def full(self) -> bool:
+        return self.size >= self.flush_bytes
+
+    def take(self):
+        import pyarrow as pa
+
+        out = pa.RecordBatch.from_pydict(self.columns, schema=self.schema)
+        self._reset()
+        return out
+
+    def drain(self):
+        if self.columns[self.schema.names[0]]:
+            yield self.take()
+
+
 def valid_rasters(rasters: DataFrame) -> DataFrame:
     """Rasters with a positive size and exactly ``height * width * n_channels`` bytes."""
     size = F.col("height").cast("bigint") * F.col("width").cast("bigint") * F.col("n_channels").cast("bigint")
@@ -40,22 +77,20 @@ def _image_kernel(batches, steps, keys, key_types):
     import pyarrow as pa
 
     fields = [pa.field(k, _arrow_type(t)) for k, t in zip(keys, key_types)]
-    schema = pa.schema(fields + [pa.field("width", pa.int32()), pa.field("height", pa.int32()),
-                                 pa.field("data", pa.binary())])
+    rows = _Rows(pa.schema(fields + [pa.field("width", pa.int32()), pa.field("height", pa.int32()),
+                                     pa.field("data", pa.binary())]))
     for batch in batches:
         cols = batch.to_pydict()
-        out = {k: [] for k in schema.names}
         for i in range(batch.num_rows):
             img = px.from_bytes(cols["data"][i], cols["height"][i], cols["width"][i], cols["n_channels"][i])
             for step in steps:
                 img = step(img)
-            img = np.ascontiguousarray(img)
-            for k in keys:
-                out[k].append(cols[k][i])
-            out["height"].append(img.shape[0])
-            out["width"].append(img.shape[1])
-            out["data"].append(img.tobytes())
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+            data = np.ascontiguousarray(img).tobytes()
+            rows.add(len(data), **{k: cols[k][i] for k in keys}, height=img.shape[0], width=img.shape[1],
+                     data=data)
+            if rows.full():
+                yield rows.take()
+    yield from rows.drain()
 
 
 def transform_images(df: DataFrame, steps: Sequence[Callable], keys: Sequence[str] = ("origin",)) -> DataFrame:
@@ -108,21 +143,20 @@ def _flip_kernel(batches, flips):
     import numpy as np
     import pyarrow as pa
 
-    schema = pa.schema([("origin", pa.string()), ("flip", pa.string()), ("width", pa.int32()),
-                        ("height", pa.int32()), ("data", pa.binary())])
+    rows = _Rows(pa.schema([("origin", pa.string()), ("flip", pa.string()), ("width", pa.int32()),
+                            ("height", pa.int32()), ("data", pa.binary())]))
     for batch in batches:
         cols = batch.to_pydict()
-        out = {k: [] for k in schema.names}
         for i in range(batch.num_rows):
             img = px.from_bytes(cols["data"][i], cols["height"][i], cols["width"][i], 3)
             for name in flips:
                 variant = np.ascontiguousarray(px.flip(img, name))
-                out["origin"].append(cols["origin"][i])
-                out["flip"].append(name)
-                out["width"].append(variant.shape[1])
-                out["height"].append(variant.shape[0])
-                out["data"].append(variant.tobytes())
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                data = variant.tobytes()
+                rows.add(len(data), origin=cols["origin"][i], flip=name, width=variant.shape[1],
+                         height=variant.shape[0], data=data)
+                if rows.full():
+                    yield rows.take()
+    yield from rows.drain()
 
 
 def flip_variants(rgb: DataFrame, flips: Sequence[str] = ("f0", "f1", "f2", "f3")) -> DataFrame:
@@ -162,9 +196,9 @@ def _augment_kernel(batches, stripe, policy, default):
     import pyarrow as pa
 
     stripe_w, stripe_h = stripe
-    schema = pa.schema([("dsc_file", pa.string()), ("lesion_type", pa.string()), ("angle", pa.float64()),
-                        ("flip", pa.string()), ("width", pa.int32()), ("height", pa.int32()),
-                        ("data", pa.binary())])
+    rows = _Rows(pa.schema([("dsc_file", pa.string()), ("lesion_type", pa.string()), ("angle", pa.float64()),
+                            ("flip", pa.string()), ("width", pa.int32()), ("height", pa.int32()),
+                            ("data", pa.binary())]))
     for batch in batches:
         cols = batch.to_pydict()
         for i in range(batch.num_rows):
@@ -172,20 +206,15 @@ def _augment_kernel(batches, stripe, policy, default):
             angles, flips = policy.get(label, default)
             img = px.from_bytes(cols["data"][i], cols["height"][i], cols["width"][i], cols["n_channels"][i])
             img = px.prepare(px.to_rgb(img), stripe_h)
-            out = {k: [] for k in schema.names}
             for angle in angles:
                 stripe_img = px.rotate_crop(img, angle, stripe_w, stripe_h)
                 for name in flips:
-                    variant = np.ascontiguousarray(px.flip(stripe_img, name))
-                    out["dsc_file"].append(cols["dsc_file"][i])
-                    out["lesion_type"].append(label)
-                    out["angle"].append(float(angle))
-                    out["flip"].append(name)
-                    out["width"].append(variant.shape[1])
-                    out["height"].append(variant.shape[0])
-                    out["data"].append(variant.tobytes())
-            # One batch per source image keeps at most one image's stripes in memory.
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+                    data = np.ascontiguousarray(px.flip(stripe_img, name)).tobytes()
+                    rows.add(len(data), dsc_file=cols["dsc_file"][i], lesion_type=label, angle=float(angle),
+                             flip=name, width=stripe_w, height=stripe_h, data=data)
+                    if rows.full():
+                        yield rows.take()
+    yield from rows.drain()
 
 
 def augment(images: DataFrame, stripe=presets.STORED_STRIPE_SIZE, policy=presets.VARIANT_POLICY,
