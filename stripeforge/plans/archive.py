@@ -14,7 +14,8 @@ from stripeforge import presets
 from stripeforge.operators import fetch_log as fl
 from stripeforge.operators import listing as ls
 from stripeforge.operators import segmentations as seg
-from stripeforge.session import job_dir
+from stripeforge.operators.ranking import rank_by_order
+from stripeforge.session import job_dir, materialize
 from stripeforge.sources.descriptions import scan_descriptions as _scan
 from stripeforge.sources.tables import read_table
 
@@ -23,6 +24,16 @@ def _listing(spark, tables_dir):
     return read_table(spark, tables_dir, "archive_listing")
 
 
+def _ranked(spark, tables_dir):
+    """Listing records with their name-order position.
+
+    The exact rank reads its input several times (count, sample, bucket
+    counts, numbering), so the distinct records are written once first.
+    """
+    records = materialize(ls.records(_listing(spark, tables_dir)), "listing-records")
+    return rank_by_order(records, list(ls.ORDER))
+
+
 def _scan_all(spark, tables_dir):
     return _scan(read_table(spark, tables_dir, "descriptions"))
 
@@ -42,7 +53,7 @@ def scan_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_listing(spark: SparkSession, tables_dir: str, offset: int = 0, limit: int = 0) -> DataFrame:
     """Records of the name-ordered listing from ``offset``, ``limit`` of them (0 = all)."""
-    return ls.page_listing(_listing(spark, tables_dir), offset, limit)
+    return ls.page(_ranked(spark, tables_dir), offset, limit)
 
 
 def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +69,7 @@ def filter_by_label(spark: SparkSession, tables_dir: str, label: str = "malignan
 def first_k_matching(spark: SparkSession, tables_dir: str, offset: int = 0, label: str = "malignant",
                      limit: int = 10) -> DataFrame:
     """First ``limit`` records after ``offset`` whose description carries ``label``."""
-    return ls.first_k_matching(ls.ranked_records(_listing(spark, tables_dir)), _scan_all(spark, tables_dir),
-                               offset, label, limit)
+    return ls.first_k_matching(_ranked(spark, tables_dir), _scan_all(spark, tables_dir), offset, label, limit)
 
 
 def ranked_listing_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +79,7 @@ def ranked_listing_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     their position statistics.
     """
     out = out_dir or job_dir(spark, "ranked-listing")
-    ranked = ls.ranked_records(_listing(spark, tables_dir))
+    ranked = _ranked(spark, tables_dir)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     (ranked.repartitionByRange(parts, "position").sortWithinPartitions("position")
      .write.parquet(f"{out}/ranked"))
@@ -111,7 +121,7 @@ def first_k_matching_rounds(spark: SparkSession, tables_dir: str, offset: int =
 def selection_summary(spark: SparkSession, tables_dir: str, offset: int = 0, limit: int = 0,
                       label: str | None = None) -> DataFrame:
     """Records requested, selected, and found with a parsed description."""
-    ranked = ls.ranked_records(_listing(spark, tables_dir))
+    ranked = _ranked(spark, tables_dir)
     scan = _scan_all(spark, tables_dir)
     if label is None:
         selected = ls.page(ranked, offset, limit)
