@@ -34,7 +34,7 @@ def store_descriptions(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def store_stripes(spark: SparkSession, tables_dir: str, stripes_path: str | None = None,
                   out_dir: str | None = None, stripe=presets.STORED_STRIPE_SIZE) -> DataFrame:
-    """Encode each stripe as an RGB JPEG and write ``<out>/stripes/<stripe_file>``.
+    """Encode each stripe as an RGB JPEG and write ``<out>/stripe_files/<stripe_file>``.
 
     Returns ``stripe_file, width, height`` of the written images.
     """
@@ -43,7 +43,7 @@ def store_stripes(spark: SparkSession, tables_dir: str, stripes_path: str | None
     source = spark.read.parquet(stripes_path) if stripes_path else augment_images(spark, tables_dir, stripe=stripe)
     encoded = source.select("stripe_file", "width", "height",
                             F.expr(f"{fn}(data, width, height)").alias("jpeg"))
-    result = write_named_files(encoded, "stripe_file", "jpeg", f"{out}/stripes", carry=["width", "height"])
+    result = write_named_files(encoded, "stripe_file", "jpeg", f"{out}/stripe_files", carry=["width", "height"])
     (result.where("written").select(F.col("name").alias("stripe_file"), "width", "height")
      .write.parquet(f"{out}/written"))
     return spark.read.parquet(f"{out}/written")
