@@ -49,11 +49,15 @@ def page_listing(listing: DataFrame, offset: int = 0, limit: int = 0) -> DataFra
     return page(ranked_records(listing), offset, limit)
 
 
+def undescribed(listing: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Records without any landed description (whatever its body)."""
+    done = descriptions.select(F.col("dsc_file").alias("name")).distinct()
+    return records(listing).join(done, "name", "left_anti")
+
+
 def resume_ingest(listing: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Records without any landed description, renumbered in name order from 0."""
-    done = descriptions.select(F.col("dsc_file").alias("name")).distinct()
-    todo = records(listing).join(done, "name", "left_anti")
-    return rank_by_order(todo, list(ORDER)).select("image_id", "name", "position")
+    return rank_by_order(undescribed(listing, descriptions), list(ORDER)).select("image_id", "name", "position")
 
 
 def labelled_names(scan: DataFrame, label: str) -> DataFrame:

@@ -57,8 +57,13 @@ def page_listing(spark: SparkSession, tables_dir: str, offset: int = 0, limit: i
 
 
 def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records still lacking a landed description, in name order."""
-    return ls.resume_ingest(_listing(spark, tables_dir), read_table(spark, tables_dir, "descriptions"))
+    """Records still lacking a landed description, in name order.
+
+    The records to resume are written once before the exact rank reads them.
+    """
+    todo = materialize(ls.undescribed(_listing(spark, tables_dir), read_table(spark, tables_dir, "descriptions")),
+                       "resume-records")
+    return rank_by_order(todo, list(ls.ORDER)).select("image_id", "name", "position")
 
 
 def filter_by_label(spark: SparkSession, tables_dir: str, label: str = "malignant") -> DataFrame:
