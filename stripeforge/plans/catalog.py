@@ -7,7 +7,6 @@ returns a DataFrame; jobs that write say where in their docstring.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stripeforge import presets, schemas
 from stripeforge.functions import sizes
