@@ -271,3 +271,39 @@ def test_classifier_separates_held_out_stripes(spark):
     assert len(held_out) == 80 and accuracy > 0.95
     aucs = {r.dataset: r.auc for r in clf.auc_by_dataset(scored).collect()}
     assert aucs["val"] > 0.95 and aucs["test"] > 0.95
+
+
+def test_description_parsing_edge_cases(spark):
+    from stripeforge.sources.descriptions import scan_descriptions
+
+    t = dt.datetime(2024, 1, 1)
+    # Made-up description bodies for the test, some deliberately malformed.
+    bodies = {
+        "size_as_text": '{"_id": "a", "meta": {"acquisition": {"pixelsX": "600", "pixelsY": 450},'
+                        ' "clinical": {"benign_malignant": "benign"}}}',
+        "label_as_number": '{"meta": {"acquisition": {"pixelsX": 600, "pixelsY": 450},'
+                           ' "clinical": {"benign_malignant": 5, "diagnosis": "nevus"}}}',
+        "clinical_null": '{"meta": {"acquisition": {"pixelsX": 600, "pixelsY": 450}, "clinical": null}}',
+        "no_clinical": '{"meta": {"acquisition": {"pixelsX": 1, "pixelsY": 2}}, "extra": [1, {"x": 2}]}',
+        "truncated": '{"meta": {"acquisition": {"pixelsX": 600, "pix',
+        "trailing": '{"meta": {"acquisition": {"pixelsX": 600, "pixelsY": 450}}} junk',
+        "array": '[{"meta": {}}]',
+        "empty_label": '{"meta": {"acquisition": {"pixelsX": 3, "pixelsY": 4},'
+                       ' "clinical": {"benign_malignant": "", "diagnosis": "Nevus "}}}',
+    }
+    df = spark.createDataFrame([(k, t, v) for k, v in bodies.items()],
+                               "dsc_file string, modified_at timestamp, body string")
+    got = {r.dsc_file: r for r in scan_descriptions(df).collect()}
+    a = got["size_as_text"]
+    assert (a.parse_ok, a.pixels_x, a.pixels_y, a.benign_malignant, a.image_id) == (True, None, 450, "benign", "a")
+    b = got["label_as_number"]
+    assert (b.parse_ok, b.pixels_x, b.benign_malignant, b.diagnosis) == (True, 600, None, "nevus")
+    c = got["clinical_null"]
+    assert (c.parse_ok, c.pixels_x, c.benign_malignant) == (True, 600, None)
+    d = got["no_clinical"]
+    assert (d.parse_ok, d.pixels_x, d.pixels_y, d.diagnosis) == (True, 1, 2, None)
+    for bad in ("truncated", "trailing", "array"):
+        r = got[bad]
+        assert r.parse_ok is False and r.pixels_x is None and r.benign_malignant is None
+    e = got["empty_label"]
+    assert (e.benign_malignant, e.diagnosis) == ("", "Nevus ")
