@@ -1,7 +1,7 @@
 """Rules, policies and thresholds of the dataset preparation, in one place.
 
 Every operator takes these as parameters; the values here are the defaults
-that reproduce the original preparation of the archive.
+of the dataset preparation.
 """
 
 from __future__ import annotations
