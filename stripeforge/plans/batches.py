@@ -39,7 +39,7 @@ def manifest_stripe_coverage(spark: SparkSession, tables_dir: str, stripes_path:
 
 def _train_slots(spark, tables_dir, stripes, epochs, seed, batch_size, shuffle, out):
     train = train_manifest(spark, tables_dir, seed)
-    bt.manifest_only(train, stripes).write.mode("overwrite").parquet(f"{out}/missing_stripes")
+    bt.manifest_only(train, stripes).write.parquet(f"{out}/missing_stripes")
     present = train.join(stripes.select("stripe_file"), "stripe_file", "left_semi")
     return bt.batch_slots(present, epochs, seed, 0, batch_size, shuffle)
 

@@ -120,13 +120,24 @@ def run_upsert_catalog(spark: SparkSession, descriptions_path: str, image_files_
 
     The stream's checkpoint records which input files were processed, so a
     restart resumes without loss or double work. ``<out>/updates`` holds the
-    state rows changed per batch; ``<out>/catalog`` is rewritten from the
-    current state after each run.
+    state rows changed per batch. Each run writes the catalog from the
+    current state as a new version, ``<out>/catalog/version=<n>`` with ``n``
+    the last batch merged; the greatest version is the current table.
     """
     desc = table_stream(spark, descriptions_path, schemas.DESCRIPTIONS, max_files_per_trigger)
     files = table_stream(spark, image_files_path, schemas.IMAGE_FILES, max_files_per_trigger)
     run_available(catalog_state_updates(catalog_inputs(desc, files)),
                   batch_partition_sink(f"{out_dir}/updates"), f"{out_dir}/checkpoint")
-    state = latest_per_key(spark, f"{out_dir}/updates", ["dsc_file"])
-    catalog_from_state(state).write.mode("overwrite").parquet(f"{out_dir}/catalog")
-    return spark.read.schema(schemas.CATALOG).parquet(f"{out_dir}/catalog")
+    updates = spark.read.parquet(f"{out_dir}/updates")
+    version = updates.agg(F.max("batch_id")).collect()[0][0]
+    target = f"{out_dir}/catalog/version={version}"
+    if not _exists(spark, target):
+        state = latest_per_key(spark, f"{out_dir}/updates", ["dsc_file"])
+        catalog_from_state(state).write.parquet(target)
+    return spark.read.schema(schemas.CATALOG).parquet(target)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -2,10 +2,10 @@
 
 A feed reads a table as a file stream, keeps its per-key state in the
 stream's checkpoint and writes every micro-batch's changed keys to an
-output table partitioned by ``batch_id``. A micro-batch that is replayed
-after a failure overwrites its own partition, so the output holds each
-batch exactly once; :func:`latest_per_key` reads the current value of
-every key back from it.
+output table partitioned by ``batch_id``. Each row holds its key's whole
+aggregate, so a micro-batch replayed after a failure only repeats rows;
+:func:`latest_per_key` reads the current value of every key back from the
+latest batch that changed it.
 """
 
 from __future__ import annotations
@@ -42,9 +42,14 @@ def table_stream(spark: SparkSession, path: str, schema: StructType,
 
 
 def batch_partition_sink(table: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer: each batch overwrites ``<table>/batch_id=<id>``."""
+    """``foreachBatch`` writer: each batch appends to ``<table>/batch_id=<id>``.
+
+    Update rows hold a key's whole aggregate, so a batch replayed after a
+    failure appends identical rows, which :func:`latest_per_key` reads as
+    one; nothing written earlier is ever removed.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
     return write
 
 
