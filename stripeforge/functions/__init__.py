@@ -1,0 +1 @@
+"""Column expressions, pixel kernels and codecs."""

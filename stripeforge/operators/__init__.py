@@ -1,0 +1 @@
+"""``DataFrame -> DataFrame`` operators that the jobs compose."""

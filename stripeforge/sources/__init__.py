@@ -1,0 +1 @@
+"""Landed tables, file folders and the archive: reading, parsing, writing and fetching."""

@@ -1,0 +1 @@
+"""Restartable feeds over landed tables, built on Structured Streaming."""
