@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stripeforge import presets
 from stripeforge.functions import pixels as px
+from stripeforge.operators.balance import spread
 from stripeforge.session import ship_package
 
 
@@ -103,7 +104,7 @@ def transform_images(df: DataFrame, steps: Sequence[Callable], keys: Sequence[st
     keys = list(keys)
     types = [dict(df.dtypes)[k] for k in keys]
     schema = ", ".join(f"{k} {t}" for k, t in zip(keys, types)) + ", width int, height int, data binary"
-    src = df.select(*keys, "width", "height", "n_channels", "data")
+    src = spread(df.select(*keys, "width", "height", "n_channels", "data"))
     kernel = functools.partial(_image_kernel, steps=list(steps), keys=keys, key_types=types)
     return src.mapInArrow(kernel, schema)
 
@@ -163,7 +164,7 @@ def flip_variants(rgb: DataFrame, flips: Sequence[str] = ("f0", "f1", "f2", "f3"
     """Each RGB image with its mirror variants, one row per ``flip``."""
     ship_package(rgb.sparkSession)
     kernel = functools.partial(_flip_kernel, flips=list(flips))
-    return rgb.select("origin", "width", "height", "data").mapInArrow(
+    return spread(rgb.select("origin", "width", "height", "data")).mapInArrow(
         kernel, "origin string, flip string, width int, height int, data binary")
 
 
@@ -187,7 +188,7 @@ def _normalize_kernel(batches):
 def normalize_pixels(rgb: DataFrame) -> DataFrame:
     """Bytes divided by 255 as ``values array<double>`` with ``shape [h, w, 3]``."""
     ship_package(rgb.sparkSession)
-    return rgb.select("origin", "width", "height", "data").mapInArrow(
+    return spread(rgb.select("origin", "width", "height", "data")).mapInArrow(
         _normalize_kernel, "origin string, shape array<int>, values array<double>")
 
 
@@ -229,6 +230,6 @@ def augment(images: DataFrame, stripe=presets.STORED_STRIPE_SIZE, policy=presets
     """
     ship_package(images.sparkSession)
     kernel = functools.partial(_augment_kernel, stripe=tuple(stripe), policy=dict(policy), default=default)
-    src = images.select("dsc_file", "lesion_type", "width", "height", "n_channels", "data")
+    src = spread(images.select("dsc_file", "lesion_type", "width", "height", "n_channels", "data"))
     return src.mapInArrow(kernel, "dsc_file string, lesion_type string, angle double, flip string, "
                                   "width int, height int, data binary")

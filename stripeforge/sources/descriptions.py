@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stripeforge import schemas
+from stripeforge.operators.balance import spread
 
 JSON_BLANKS = " \t\n\r"
 
@@ -98,7 +99,7 @@ def scan_descriptions(descriptions: DataFrame, keep_body: bool = False) -> DataF
     (and ``body`` when ``keep_body``).
     """
     fields = list(SCAN_COLUMNS[2:])
-    parsed = parse_description_fields(descriptions.select("dsc_file", "modified_at", "body"))
+    parsed = parse_description_fields(spread(descriptions.select("dsc_file", "modified_at", "body")))
     latest = F.max(F.struct("modified_at", "body", *fields)).alias("_v")
     current = parsed.groupBy("dsc_file").agg(latest)
     columns = ["dsc_file"] + [F.col(f"_v.{c}").alias(c) for c in SCAN_COLUMNS[1:]]

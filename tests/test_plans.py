@@ -50,13 +50,25 @@ def test_ranks_never_use_a_single_partition(spark, small_dir, job):
     assert not singles
 
 
-def test_no_shuffle_carries_pixels(spark, small_dir):
+def test_no_keyed_shuffle_carries_pixels(spark, small_dir):
+    """Pixels never move for a join; only a round-robin spread of a table that
+    arrives in fewer splits than cores may move them."""
     stripes = images.stripes(spark, small_dir)
     attached = ras.attach_rasters(catalog.catalog(spark, small_dir, keep_path=True),
                                   images.rasters(spark, small_dir))
     for df in (stripes, attached):
-        exchanges = [n for n in nodes(df) if n[0] == "ShuffleExchangeExec"]
-        assert exchanges == [] or all("data" not in cols for _, cols, _ in exchanges), exchanges
+        exchanges = [n for n in nodes(df) if n[0] == "ShuffleExchangeExec" and "RoundRobin" not in n[2]]
+        assert all("data" not in cols for _, cols, _ in exchanges), exchanges
+
+
+def test_spread_leaves_well_split_inputs_alone(spark):
+    from stripeforge.operators.balance import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(1000).repartition(cores * 2)
+    assert spread(many)._jdf.rdd().getNumPartitions() == cores * 2
+    few = spark.range(1000).coalesce(1)
+    assert spread(few)._jdf.rdd().getNumPartitions() == cores
 
 
 def test_parquet_scans_read_only_needed_columns(spark, small_dir):
