@@ -165,3 +165,29 @@ def test_image_folder_reads_written_stripes(spark, scratch_dir):
     rasters = {os.path.basename(r.origin): (r.width, r.height, r.n_channels) for r in
                read_rasters(spark, folder).collect()}
     assert rasters == {"a.jpg": (10, 20, 3), "broken.jpg": (-1, -1, -1)}
+
+
+def test_validate_folder_finds_empty_undecodable_and_truncated(spark, scratch_dir):
+    from stripeforge.functions.codecs import register_jpeg_encoder
+    from stripeforge.sources.image_folder import validate_folder
+
+    fn = register_jpeg_encoder(spark)
+    rgb = bytes((x * 11) % 256 for x in range(10 * 20 * 3))
+    df = spark.createDataFrame([("ok.jpg", rgb, 10, 20)], "name string, data binary, width int, height int")
+    folder = os.path.join(scratch_dir, "check")
+    write_named_files(df.selectExpr("name", f"{fn}(data, width, height) AS jpeg"), "name", "jpeg",
+                      folder).collect()
+    with open(os.path.join(folder, "ok.jpg"), "rb") as f:
+        good = f.read()
+    # Deliberately damaged files, made up for the test.
+    with open(os.path.join(folder, "cut.jpg"), "wb") as f:
+        f.write(good[:-2])
+    with open(os.path.join(folder, "padded.jpg"), "wb") as f:
+        f.write(good + b"\x00\x00")
+    with open(os.path.join(folder, "empty.jpg"), "wb") as f:
+        pass
+    with open(os.path.join(folder, "noise.jpg"), "wb") as f:
+        f.write(b"\x01\x02\x03")
+    got = {os.path.basename(r.path): r.reason for r in validate_folder(spark, folder).collect()}
+    assert got == {"ok.jpg": None, "padded.jpg": None, "cut.jpg": "truncated", "empty.jpg": "empty",
+                   "noise.jpg": "undecodable"}
