@@ -17,7 +17,7 @@ from stripeforge import presets, schemas
 from stripeforge.functions.sizes import with_size_measures
 from stripeforge.operators import catalog as cat
 from stripeforge.sources.descriptions import parse_description_fields
-from stripeforge.streaming.feeds import batch_partition_sink, latest_per_key, run_available, table_stream
+from stripeforge.streaming.feeds import batch_partition_sink, compact, latest_per_key, run_available, table_stream
 
 DESCRIPTION_FIELDS = ("parse_ok", "pixels_x", "pixels_y", "benign_malignant", "diagnosis",
                       "diagnosis_confirm_type")
@@ -51,11 +51,12 @@ def changed_files(current: DataFrame) -> DataFrame:
 
 
 def run_description_change_feed(spark: SparkSession, descriptions_path: str, out_dir: str,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Run the change feed over what has landed; return files with several versions."""
     stream = table_stream(spark, descriptions_path, schemas.DESCRIPTIONS, max_files_per_trigger)
     run_available(version_history_updates(stream), batch_partition_sink(f"{out_dir}/updates"),
                   f"{out_dir}/checkpoint")
+    compact(spark, f"{out_dir}/updates", ["dsc_file"], compact_every)
     return changed_files(latest_per_key(spark, f"{out_dir}/updates", ["dsc_file"]))
 
 
@@ -115,7 +116,7 @@ def catalog_from_state(state: DataFrame, rules=presets.LABEL_RULES) -> DataFrame
 
 
 def run_upsert_catalog(spark: SparkSession, descriptions_path: str, image_files_path: str, out_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Merge what has landed into the catalog state; write and return the catalog table.
 
     The stream's checkpoint records which input files were processed, so a
@@ -132,6 +133,7 @@ def run_upsert_catalog(spark: SparkSession, descriptions_path: str, image_files_
     version = updates.agg(F.max("batch_id")).collect()[0][0]
     target = f"{out_dir}/catalog/version={version}"
     if not _exists(spark, target):
+        compact(spark, f"{out_dir}/updates", ["dsc_file"], compact_every)
         state = latest_per_key(spark, f"{out_dir}/updates", ["dsc_file"])
         catalog_from_state(state).write.parquet(target)
     return spark.read.schema(schemas.CATALOG).parquet(target)

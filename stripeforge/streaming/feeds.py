@@ -66,15 +66,53 @@ def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
         raise query.exception()
 
 
+def _snapshots(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids covered by the snapshots of ``table`` (``<table>_snapshots/upto=<id>``)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{table}_snapshots")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto=") and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return sorted(done)
+
+
 def latest_per_key(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """The row of the latest batch for every key of an update table.
 
     In update mode each emitted row holds the key's whole aggregate, so the
-    latest batch's row is the current value. An empty or missing table
-    gives no rows.
+    latest batch's row is the current value. When the table has been
+    compacted, the newest snapshot stands for every batch up to it, and only
+    later batches are read.
     """
     keys = list(keys)
     updates = spark.read.parquet(table)
+    covered = _snapshots(spark, table)
+    if covered:
+        upto = covered[-1]
+        snapshot = spark.read.parquet(f"{table}_snapshots/upto={upto}").withColumn("batch_id", F.lit(upto))
+        updates = updates.where(F.col("batch_id") > upto).unionByName(snapshot.select(*updates.columns))
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, table: str, keys: Sequence[str], every: int = 20) -> None:
+    """Write a snapshot of the current values once ``every`` batches followed the last one.
+
+    The snapshot goes to a new folder ``<table>_snapshots/upto=<batch id>``;
+    batch partitions stay where they are.
+    """
+    updates = spark.read.parquet(table)
+    newest = updates.agg(F.max("batch_id")).collect()[0][0]
+    covered = _snapshots(spark, table)
+    last = covered[-1] if covered else -1
+    if newest is None or newest - last < every:
+        return
+    current = latest_per_key(spark, table, keys)
+    current.write.parquet(f"{table}_snapshots/upto={newest}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stripeforge import schemas
 from stripeforge.operators.fetch_log import status_class
-from stripeforge.streaming.feeds import batch_partition_sink, latest_per_key, run_available, table_stream
+from stripeforge.streaming.feeds import batch_partition_sink, compact, latest_per_key, run_available, table_stream
 
 # Rows may arrive up to 72 hours after they were requested; the watermark
 # keeps state a little longer than that.
@@ -52,7 +52,7 @@ def status_by_hour(updates: DataFrame) -> DataFrame:
 
 
 def run_status_by_hour(spark: SparkSession, log_path: str, out_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Run the hourly status feed over what has landed; return the current report.
 
     State lives in ``<out>/checkpoint``, updates in ``<out>/updates``; a rerun
@@ -61,8 +61,9 @@ def run_status_by_hour(spark: SparkSession, log_path: str, out_dir: str,
     log = table_stream(spark, log_path, schemas.FETCH_LOG, max_files_per_trigger)
     run_available(hourly_status_updates(log), batch_partition_sink(f"{out_dir}/updates"),
                   f"{out_dir}/checkpoint", name=None)
-    current = latest_per_key(spark, f"{out_dir}/updates", ["hour", "resource", "status_class", "image_id"])
-    return status_by_hour(current)
+    keys = ["hour", "resource", "status_class", "image_id"]
+    compact(spark, f"{out_dir}/updates", keys, compact_every)
+    return status_by_hour(latest_per_key(spark, f"{out_dir}/updates", keys))
 
 
 def record_failure_updates(log: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -88,9 +89,10 @@ def stuck(current: DataFrame, min_failures: int = 6) -> DataFrame:
 
 
 def run_stuck_fetches(spark: SparkSession, log_path: str, out_dir: str, min_failures: int = 6,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Run the stuck-record feed over what has landed; return the stuck records."""
     log = table_stream(spark, log_path, schemas.FETCH_LOG, max_files_per_trigger)
     run_available(record_failure_updates(log), batch_partition_sink(f"{out_dir}/updates"),
                   f"{out_dir}/checkpoint")
+    compact(spark, f"{out_dir}/updates", ["image_id", "resource"], compact_every)
     return stuck(latest_per_key(spark, f"{out_dir}/updates", ["image_id", "resource"]), min_failures)

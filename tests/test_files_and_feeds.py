@@ -191,3 +191,14 @@ def test_validate_folder_finds_empty_undecodable_and_truncated(spark, scratch_di
     got = {os.path.basename(r.path): r.reason for r in validate_folder(spark, folder).collect()}
     assert got == {"ok.jpg": None, "padded.jpg": None, "cut.jpg": "truncated", "empty.jpg": "empty",
                    "noise.jpg": "undecodable"}
+
+
+def test_feeds_read_the_same_after_compaction(spark, small_dir, scratch_dir):
+    landing = os.path.join(scratch_dir, "log")
+    pieces = _land_in_parts(os.path.join(small_dir, "fetch_log.parquet"), landing, 3)
+    out = os.path.join(scratch_dir, "feed")
+    for i, piece in enumerate(pieces):
+        pq.write_table(piece, os.path.join(landing, f"part-{i}.parquet"))
+        got = fetch_feeds.run_stuck_fetches(spark, landing, out, compact_every=1)
+    assert sorted(os.listdir(os.path.join(out, "updates_snapshots")))
+    assert_same(got, duck(small_dir), feeds_sql.STUCK_FETCHES_SQL)
