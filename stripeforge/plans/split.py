@@ -146,7 +146,7 @@ def split_leakage_check(spark: SparkSession, tables_dir: str, fail: bool = True)
 
     With ``fail`` the run stops with an error when any violation exists.
     """
-    split = split_catalog(spark, tables_dir)
+    split = materialize(split_catalog(spark, tables_dir), "split")
     images = (split.groupBy("dsc_file").agg(F.array_sort(F.collect_set("dataset")).alias("datasets")))
     image_rows = images.where(F.size("datasets") > 1).select(
         F.lit("image").alias("kind"), F.col("dsc_file").alias("name"), "datasets")
