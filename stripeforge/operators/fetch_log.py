@@ -87,8 +87,10 @@ def fetched_per_day(fetch_log: DataFrame, resource: str = "description", rsd: fl
     Repeated requests do not change distinct counts, so no de-duplication
     is needed.
     """
+    # The UTC day from epoch microseconds, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / F.lit(86_400_000_000)).cast("int"))
     hits = (fetch_log.where((F.col("resource") == F.lit(resource)) & (F.col("status") == F.lit(200)))
-            .select(F.to_date("requested_at").alias("day"), "image_id"))
+            .select(day.alias("day"), "image_id"))
     est = hits.groupBy("day").agg(F.approx_count_distinct("image_id", rsd).alias("_est"))
     small = est.where(F.col("_est") < F.lit(int(exact_below * 1.25))).select("day")
     exact = (hits.join(small, "day", "left_semi").where(F.col("image_id").isNotNull())

@@ -307,3 +307,17 @@ def test_description_parsing_edge_cases(spark):
         assert r.parse_ok is False and r.pixels_x is None and r.benign_malignant is None
     e = got["empty_label"]
     assert (e.benign_malignant, e.diagnosis) == ("", "Nevus ")
+
+
+def test_fetched_per_day_uses_utc_days_in_any_session_zone(spark):
+    rows = [(1, "a", "description", 200, dt.datetime(2024, 1, 1, 23, 30)),
+            (2, "b", "description", 200, dt.datetime(2024, 1, 2, 0, 30))]
+    log = spark.createDataFrame(rows, "request_id bigint, image_id string, resource string, status int, "
+                                      "requested_at timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = {r.day: r.images for r in fl.fetched_per_day(log.cache()).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {dt.date(2024, 1, 1): 1, dt.date(2024, 1, 2): 1}
