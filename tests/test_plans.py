@@ -75,3 +75,12 @@ def test_parquet_scans_read_only_needed_columns(spark, small_dir):
     plan = nodes(archive.fetch_outcomes(spark, small_dir))
     scans = [cols for name, cols, _ in plan if name == "FileSourceScanExec"]
     assert scans and all("error" not in cols and "bytes" not in cols for cols in scans)
+
+
+def test_round_reads_push_the_position_range_into_the_scan(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    ranked = archive.ranked_listing_table(spark, small_dir, scratch_dir)
+    one_round = ranked.where((F.col("position") >= 100) & (F.col("position") < 200))
+    plan = one_round._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(position), GreaterThanOrEqual(position,100), LessThan(position,200)]" in plan
