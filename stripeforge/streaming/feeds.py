@@ -55,12 +55,28 @@ def batch_partition_sink(table: str) -> Callable[[DataFrame, int], None]:
 
 def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "update", name: str | None = None) -> None:
-    """Process everything available now, then stop; resumes from ``checkpoint``."""
+    """Process everything available now, then stop; resumes from ``checkpoint``.
+
+    Feeds run in update mode, where a micro-batch without data emits nothing
+    and only evicts expired state; those batches are turned off for the
+    query (eviction then happens with the next data), and the session's
+    setting is restored once the query has started with its own copy.
+    """
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        query = writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
