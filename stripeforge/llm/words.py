@@ -89,7 +89,11 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = BLANK_SEPARATED) -> Words:
     """Split texts into words and hash each word's bytes."""
-    within = inside[data]
+    return words_within(data, offsets, inside[data])
+
+
+def words_within(data: np.ndarray, offsets: np.ndarray, within: np.ndarray) -> Words:
+    """Words as the runs of bytes for which ``within`` is true."""
     begins, stops = within.copy(), within.copy()
     begins[1:] &= ~within[:-1]
     stops[:-1] &= ~within[1:]
