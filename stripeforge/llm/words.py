@@ -154,3 +154,17 @@ def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType | None = Non
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters start in UTF-8 bytes, and their code points."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    code = data[at].astype(np.int32)
+    lead = code.copy()
+    for low, high, more in ((0xC0, 0xE0, 1), (0xE0, 0xF0, 2), (0xF0, 0x100, 3)):
+        wide = np.flatnonzero((lead >= low) & (lead < high))
+        value = lead[wide] & (0x3F >> more)
+        for k in range(1, more + 1):
+            value = value << 6 | (data[at[wide] + k] & 0x3F)
+        code[wide] = value
+    return at, code
