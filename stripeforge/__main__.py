@@ -2,7 +2,7 @@
 
     python -m stripeforge catalog  --tables DIR --out DIR
     python -m stripeforge split    --tables DIR --out DIR [--csv]
-    python -m stripeforge augment  --tables DIR --out DIR [--jpeg]
+    python -m stripeforge augment  --tables DIR --out DIR [--jpeg] [--stripe WIDTH HEIGHT]
     python -m stripeforge batches  --tables DIR --out DIR [--epochs N] [--stripes PATH]
     python -m stripeforge ingest   --listing DIR --out DIR [--offset N] [--limit N] [--filter LABEL]
                                    [--skip-images] [--no-segmentation] [--skill S] [--mirror DIR]
@@ -44,14 +44,10 @@ def _split(spark, args):
 
 
 def _augment(spark, args):
-    from stripeforge.plans import images, stores
+    from stripeforge.plans import images
 
-    stripes = images.augment_images(spark, args.tables, out_dir=args.out)
-    result = {"stripes": stripes.count()}
-    if args.jpeg:
-        result["jpeg_files"] = stores.store_stripes(spark, args.tables, stripes_path=f"{args.out}/stripes",
-                                                    out_dir=args.out).count()
-    return result
+    stripes = images.augment_images(spark, args.tables, out_dir=args.out, stripe=tuple(args.stripe), jpeg=args.jpeg)
+    return {"stripes": stripes.count()}
 
 
 def _batches(spark, args):
@@ -92,6 +88,8 @@ def parse(argv):
     parser.add_argument("--seed", type=int, default=presets.SEED)
     parser.add_argument("--csv", action="store_true", help="split: write manifests as CSV")
     parser.add_argument("--jpeg", action="store_true", help="augment: also write JPEG stripe files")
+    parser.add_argument("--stripe", type=int, nargs=2, default=presets.STORED_STRIPE_SIZE, metavar=("WIDTH", "HEIGHT"),
+                        help="augment: stripe size in pixels, 1000 2000 for full-size images")
     parser.add_argument("--epochs", type=int, default=1)
     parser.add_argument("--stripes", help="batches: written stripes table")
     parser.add_argument("--listing", help="ingest: folder holding a captured archive_listing table")

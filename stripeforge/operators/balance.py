@@ -1,20 +1,19 @@
-"""Balance expensive per-row work over the cores."""
+"""Spread expensive per-row work over the cores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Session setting: number of partitions for per-row work, 0 to leave tables as they are read.
+SPREAD_SETTING = "spark.stripeforge.spreadPartitions"
+
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's cores when it comes in fewer partitions.
+    """``df`` dealt round-robin over as many partitions as the session asks for.
 
-    A table stored in a few large row groups is read in a few splits, and
-    per-row work on it (JSON parsing, pixel kernels) would run on a few
-    cores; a round-robin repartition balances it. A table already read in
-    at least as many splits as there are cores (any large table) is left as
-    it is, so its rows are not shuffled.
+    A small table in one or two large row groups is read in as few splits, and JSON
+    parsing or pixel work on it keeps few cores busy. Sessions for such tables set
+    :data:`SPREAD_SETTING`. It is unset by default, so large tables are never shuffled here.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = int(df.sparkSession.conf.get(SPREAD_SETTING, "0"))
+    return df.repartition(partitions) if partitions > 0 else df

@@ -64,20 +64,23 @@ def train_and_score(labelled: DataFrame, max_iter: int = 100, reg: float = 0.01)
 
 
 def auc_by_dataset(scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve per dataset, by the rank-sum formula.
+    """Area under the ROC curve per dataset: the share of (positive, negative) pairs in the right order.
 
-    Ranks come from one sort per dataset of the scores (a partitioned
-    window), so nothing is collected; ties share their average rank.
+    Scores are counted first, then put into a thousand buckets. Each positive score
+    gets the negatives of lower buckets from the bucket totals and those of its own
+    bucket from a window over the bucket, so no window covers a whole dataset. Ties count half.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("dataset").orderBy("p_malignant")
-    ranked = scored.withColumn("_r", F.rank().over(w)).withColumn(
-        "_tie", F.count("*").over(Window.partitionBy("dataset", "p_malignant")))
-    ranked = ranked.withColumn("_avg", F.col("_r") + (F.col("_tie") - 1) / 2.0)
-    pos = F.col("binary_lesion_type") == 1
-    agg = ranked.groupBy("dataset").agg(
-        F.sum(F.when(pos, F.col("_avg"))).alias("_rs"),
-        F.count(F.when(pos, 1)).alias("_p"), F.count(F.when(~pos, 1)).alias("_n"))
-    auc = (F.col("_rs") - F.col("_p") * (F.col("_p") + 1) / 2.0) / (F.col("_p") * F.col("_n"))
-    return agg.select("dataset", F.when((F.col("_p") > 0) & (F.col("_n") > 0), auc).alias("auc"))
+    positive = F.col("binary_lesion_type") == 1
+    counts = scored.groupBy("dataset", F.floor(F.col("p_malignant") * 1000).alias("_bucket"), "p_malignant").agg(
+        F.count(F.when(positive, 1)).alias("_p"), F.count(F.when(~positive, 1)).alias("_n"))
+    up_to = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    lower = counts.groupBy("dataset", "_bucket").agg(F.sum("_n").alias("_all")).select(
+        "dataset", "_bucket", F.coalesce(F.sum("_all").over(up_to("dataset", "_bucket")), F.lit(0)).alias("_lower"))
+    within = F.coalesce(F.sum("_n").over(up_to("dataset", "_bucket", "p_malignant")), F.lit(0))
+    agg = (counts.withColumn("_within", within).join(lower, ["dataset", "_bucket"]).groupBy("dataset")
+           .agg(F.sum(F.col("_p") * (F.col("_lower") + F.col("_within") + F.col("_n") / 2)).alias("_right"),
+                F.sum("_p").alias("_p"), F.sum("_n").alias("_n")))
+    return agg.select("dataset", F.when((F.col("_p") > 0) & (F.col("_n") > 0),
+                                        F.col("_right") / (F.col("_p") * F.col("_n"))).alias("auc"))

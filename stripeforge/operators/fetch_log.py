@@ -118,12 +118,15 @@ def asset_names(fetch_log: DataFrame, records: DataFrame, segmentations: DataFra
         fetch_log.where((F.col("status") == F.lit(200)) & F.col("resource").isin("image", "mask")),
         ["request_id", "resource", "image_id", "url", "content_type"])
     named = ok.join(records.select("image_id", "name"), "image_id", "left")
-    named = named.withColumn("seg_id", F.when(F.col("resource") == "mask", mask_seg_id(F.col("url"))))
-    with_skill = named.join(mask_skills(segmentations), "seg_id", "left")
     sub = content_subtype(F.col("content_type"))
-    name = (F.when(F.col("resource") == "image", F.concat(F.col("name"), F.lit("."), sub))
-            .otherwise(F.concat(F.col("name"), F.lit("_"), F.col("skill"), F.lit("."), sub)))
-    return with_skill.select("request_id", "resource", name.alias("asset_name"))
+    # Only masks are joined on the mask id; images have none and would all meet in one partition.
+    images = named.where(F.col("resource") == "image").select(
+        "request_id", "resource", F.concat(F.col("name"), F.lit("."), sub).alias("asset_name"))
+    masks = (named.where(F.col("resource") == "mask").withColumn("seg_id", mask_seg_id(F.col("url")))
+             .join(mask_skills(segmentations), "seg_id", "left").select(
+                 "request_id", "resource",
+                 F.concat(F.col("name"), F.lit("_"), F.col("skill"), F.lit("."), sub).alias("asset_name")))
+    return images.unionByName(masks)
 
 
 def successful_images(fetch_log: DataFrame, resource: str) -> DataFrame:

@@ -109,37 +109,11 @@ def transform_images(df: DataFrame, steps: Sequence[Callable], keys: Sequence[st
     return src.mapInArrow(kernel, schema)
 
 
-def as_rgb_input(rgb: DataFrame) -> DataFrame:
-    """Mark RGB rows (``data`` with 3 bytes per pixel) as input to :func:`transform_images`."""
-    return rgb.withColumn("n_channels", F.lit(3))
-
-
 def to_rgb(rasters: DataFrame) -> DataFrame:
     """Valid rasters as RGB: BGR reversed, alpha dropped, gray repeated."""
     return transform_images(valid_rasters(rasters), [px.to_rgb])
 
 
-def to_landscape(rgb: DataFrame) -> DataFrame:
-    return transform_images(as_rgb_input(rgb), [px.to_landscape])
-
-
-def pad_small(rgb: DataFrame, stripe_h: int = presets.STORED_STRIPE_SIZE[1]) -> DataFrame:
-    return transform_images(as_rgb_input(rgb), [functools.partial(px.pad_small, stripe_h=stripe_h)])
-
-
-def shrink_large(rgb: DataFrame, stripe_h: int = presets.STORED_STRIPE_SIZE[1]) -> DataFrame:
-    return transform_images(as_rgb_input(rgb), [functools.partial(px.shrink_large, stripe_h=stripe_h)])
-
-
-def rotate(rgb: DataFrame, angle: float) -> DataFrame:
-    return transform_images(as_rgb_input(rgb), [functools.partial(px.rotate, angle=angle)])
-
-
-def center_crop(rgb: DataFrame, stripe=presets.STORED_STRIPE_SIZE) -> DataFrame:
-    return transform_images(as_rgb_input(rgb),
-                            [functools.partial(px.center_crop, stripe_w=stripe[0], stripe_h=stripe[1])])
-
-
 def _flip_kernel(batches, flips):
     import numpy as np
     import pyarrow as pa
@@ -233,3 +207,43 @@ def augment(images: DataFrame, stripe=presets.STORED_STRIPE_SIZE, policy=presets
     src = spread(images.select("dsc_file", "lesion_type", "width", "height", "n_channels", "data"))
     return src.mapInArrow(kernel, "dsc_file string, lesion_type string, angle double, flip string, "
                                   "width int, height int, data binary")
+
+
+def _sum_channels(batches):
+    import numpy as np
+    import pyarrow as pa
+
+    for batch in batches:
+        sums = np.zeros((3, 3), np.int64)
+        for data in batch.column("data"):
+            values = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, 3).astype(np.int64)
+            sums += [np.full(3, len(values)), values.sum(axis=0), (values * values).sum(axis=0)]
+        yield pa.RecordBatch.from_arrays([pa.array(["red", "green", "blue"]), *map(pa.array, sums)],
+                                         names=["channel", "n", "total", "squares"])
+
+
+def channel_moments(stripes: DataFrame) -> DataFrame:
+    """``channel, pixels, mean, stddev`` of RGB ``data`` scaled to [0, 1]; whole-number sums, so order does not matter."""
+    ship_package(stripes.sparkSession)
+    sums = stripes.select("data").mapInArrow(_sum_channels, "channel string, n long, total long, squares long")
+    every = sums.groupBy("channel").agg(*[F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in ("n", "total", "squares")])
+    n, total, squares = (F.col(c).cast("double") for c in ("n", "total", "squares"))
+    spread_of = F.greatest(F.lit(0.0), squares / n - (total / n) * (total / n))
+    channels = stripes.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, ("red", "green", "blue")))).alias("channel"))
+    return channels.join(every, "channel", "left").select(
+        "channel", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("pixels"),
+        (total / n / 255).alias("mean"), (F.sqrt(spread_of) / 255).alias("stddev"))
+
+
+def fill_shares(shapes: DataFrame, stripe=presets.STORED_STRIPE_SIZE) -> DataFrame:
+    """Share of each stripe that shows no pixel of the image, by image size and label.
+
+    ``shapes`` holds distinct ``lesion_type, width, height``. A white image of that size is cut like
+    any other; what is black in its stripes is canvas.
+    """
+    white = F.unhex(F.repeat(F.lit("FF"), (F.col("width") * F.col("height")).cast("int")))
+    size = F.concat_ws("x", "width", "height")
+    cut = augment(shapes.select(size.alias("dsc_file"), "lesion_type", "width", "height", F.lit(1).alias("n_channels"),
+                                white.alias("data")), stripe)
+    black = F.length(F.regexp_replace(F.hex("data"), "F", "")) / F.length(F.hex("data"))
+    return cut.select(F.col("dsc_file").alias("size"), "lesion_type", "angle", "flip", black.alias("fill_share"))

@@ -1,10 +1,11 @@
-"""Join catalog images to their decoded rasters without moving pixels.
+"""Join catalog images to their decoded rasters.
 
 The raster table is by far the largest input. Statuses are computed from
-raster metadata only (no ``data`` column is read). Pixels are attached by
-joining the rasters to the catalog's key table, broadcast when the
-catalog's row count is under a checked bound, so pixel rows are never
-shuffled; above the bound the join falls back to a shuffle on ``origin``.
+raster metadata only (no ``data`` column is read). Pixels are attached by one
+inner join with the catalog's key table on ``origin``. Spark broadcasts the keys
+while their written size is under its threshold. For larger catalogs, store the
+rasters bucketed by ``origin`` (see :func:`bucket_rasters`); the join then moves
+only the keys.
 """
 
 from __future__ import annotations
@@ -17,11 +18,6 @@ from pyspark.sql import functions as F
 from stripeforge import presets
 from stripeforge.sources.image_files import file_name
 
-# Largest catalog (rows) whose keys are broadcast to every executor: a key
-# row (file name, path, label) is about 120 bytes, so at most about 60 MB.
-MAX_BROADCAST_ROWS = 500_000
-
-
 def origin_of(path_col: str = "img_path"):
     return F.concat(F.lit("file:"), F.col(path_col))
 
@@ -41,35 +37,47 @@ def raster_status(catalog_keys: DataFrame, rasters: DataFrame) -> DataFrame:
     return joined.withColumn("status", status)
 
 
-def attach_rasters(catalog: DataFrame, rasters: DataFrame,
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                   carry: Sequence[str] = ()) -> DataFrame:
+def bucket_rasters(rasters: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Save ``rasters`` as a new catalog table bucketed and sorted by ``origin``, and return it.
+
+    Written once, it spares every later join on ``origin`` the shuffle of the pixels.
+    """
+    rasters.write.bucketBy(buckets, "origin").sortBy("origin").saveAsTable(table)
+    return rasters.sparkSession.table(table)
+
+
+def attach_rasters(catalog: DataFrame, rasters: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per catalog row (with ``img_path``): status and, when ok, the raster.
 
     Columns: ``dsc_file, status, height, width, n_channels, data`` and the
-    catalog columns named in ``carry``. Statuses come from raster metadata;
-    only rasters of ok images are read with their pixels, joined to the
-    catalog keys (broadcast under a checked row count, so pixel rows stay
-    where they are read).
+    catalog columns named in ``carry``. ``catalog`` should be a written table, whose
+    size Spark knows when it plans the join.
     """
     carry = list(carry)
     keys = catalog.select("dsc_file", origin_of().alias("origin"), *carry)
-    status = raster_status(keys, rasters)
-    ok_keys = status.where(F.col("status") == "ok").select("dsc_file", "origin", *carry)
-    # The ok keys are a subset of the catalog keys, so the catalog's row
-    # count bounds the broadcast.
-    small = catalog.count() <= max_broadcast_rows
-    pixels = rasters.select("origin", "height", "width", "n_channels", "data").join(
-        F.broadcast(ok_keys) if small else ok_keys, "origin")
+    pixels = rasters.where("height > 0").select("origin", "height", "width", "n_channels", "data").join(keys, "origin")
     ok_rows = pixels.select("dsc_file", F.lit("ok").alias("status"), "height", "width", "n_channels",
                             "data", *carry)
-    other = status.where(F.col("status") != "ok").select(
+    other = raster_status(keys, rasters).where(F.col("status") != "ok").select(
         "dsc_file", "status", *[F.lit(None).cast(t).alias(c) for c, t in
                                 (("height", "int"), ("width", "int"), ("n_channels", "int"),
                                  ("data", "binary"))], *carry)
     return ok_rows.unionByName(other)
 
 
+def expected_bytes():
+    """Bytes of a complete raster of the given size."""
+    return F.col("height").cast("bigint") * F.col("width").cast("bigint") * F.col("n_channels").cast("bigint")
+
+
+def unusable_rasters(keys: DataFrame, rasters: DataFrame) -> DataFrame:
+    """``dsc_file, status`` of images that cannot be cut: ``missing``, ``undecodable`` or ``short_data``."""
+    sizes = rasters.select("origin", (F.length("data") != expected_bytes()).alias("_short"))
+    status = raster_status(keys.select("dsc_file", origin_of().alias("origin")), rasters).join(sizes, "origin", "left")
+    found = F.when((F.col("status") == "ok") & F.col("_short"), F.lit("short_data")).otherwise(F.col("status"))
+    return status.select("dsc_file", found.alias("status")).where("status <> 'ok'")
+
+
 def validate_images(image_files: DataFrame, rasters: DataFrame,
                     extensions: Sequence[str] = presets.IMAGE_EXTENSIONS) -> DataFrame:
     """Each accepted, non-hidden image file checked against its raster.
@@ -89,12 +97,10 @@ def validate_images(image_files: DataFrame, rasters: DataFrame,
     meta = rasters.select("origin", "height", "width", "n_channels",
                           F.length("data").cast("bigint").alias("_bytes"))
     joined = files.join(meta, "origin", "left")
-    expected = (F.col("height").cast("bigint") * F.col("width").cast("bigint")
-                * F.col("n_channels").cast("bigint"))
     reason = (F.when(F.col("length") == 0, F.lit("empty"))
               .when(F.col("height").isNull(), F.lit("missing_raster"))
               .when((F.col("height") <= 0) | (F.col("width") <= 0), F.lit("undecodable"))
-              .when(F.col("_bytes") != expected, F.lit("short_data")))
+              .when(F.col("_bytes") != expected_bytes(), F.lit("short_data")))
     return joined.select("path", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
@@ -107,12 +113,14 @@ def duplicate_rasters(attached: DataFrame, split: DataFrame) -> DataFrame:
     """
     keyed = attached.where(F.col("status") == "ok").select(
         "dsc_file", "width", "height", "n_channels", F.sha2("data", 256).alias("_digest"))
-    with_split = keyed.join(split.select("dsc_file", "dataset"), "dsc_file", "left")
-    groups = with_split.groupBy("width", "height", "n_channels", "_digest").agg(
+    same = ["width", "height", "n_channels", "_digest"]
+    several = keyed.groupBy(*same).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    with_split = keyed.join(several, same).join(split.select("dsc_file", "dataset"), "dsc_file", "left")
+    groups = with_split.groupBy(*same).agg(
         F.count("*").alias("copies"),
         F.array_sort(F.collect_list("dsc_file")).alias("dsc_files"),
         F.array_sort(F.collect_set("dataset")).alias("datasets"))
-    return groups.where(F.col("copies") >= 2).select(
+    return groups.select(
         F.element_at("dsc_files", 1).alias("first_dsc_file"), "dsc_files", "copies", "datasets")
 
 

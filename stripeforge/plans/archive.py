@@ -15,7 +15,7 @@ from stripeforge.operators import fetch_log as fl
 from stripeforge.operators import listing as ls
 from stripeforge.operators import segmentations as seg
 from stripeforge.operators.ranking import rank_by_order
-from stripeforge.session import job_dir, materialize
+from stripeforge.session import job_dir, materialize, new_path, write_new
 from stripeforge.sources.descriptions import scan_descriptions as _scan
 from stripeforge.sources.tables import read_table
 
@@ -86,9 +86,7 @@ def ranked_listing_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or job_dir(spark, "ranked-listing")
     ranked = _ranked(spark, tables_dir)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    (ranked.repartitionByRange(parts, "position").sortWithinPartitions("position")
-     .write.parquet(f"{out}/ranked"))
-    return spark.read.parquet(f"{out}/ranked")
+    return write_new(ranked.repartitionByRange(parts, "position").sortWithinPartitions("position"), f"{out}/ranked")
 
 
 def first_k_matching_rounds(spark: SparkSession, tables_dir: str, offset: int = 0,
@@ -96,9 +94,9 @@ def first_k_matching_rounds(spark: SparkSession, tables_dir: str, offset: int =
                             out_dir: str | None = None) -> DataFrame:
     """First ``limit`` matches, examining the listing in name-ordered rounds.
 
-    Each round takes the next ``round_size`` records, reads only their
-    descriptions (a semi-join with at most ``round_size`` names, broadcast
-    under that bound) and stores its matches. The job stops after the round
+    Each round takes the next ``round_size`` records, reads the descriptions in their
+    range of names (a filter that reaches the scan, so a table sorted by ``dsc_file``
+    is read in part) and stores its matches. The job stops after the round
     that brings the matches to ``limit``, or at the end of the listing.
     """
     if limit <= 0:
@@ -108,18 +106,20 @@ def first_k_matching_rounds(spark: SparkSession, tables_dir: str, offset: int =
     total = ranked.count()
     descriptions = read_table(spark, tables_dir, "descriptions")
     found, start, rounds = 0, offset, 0
+    path = new_path(spark, f"{out}/matches")
     while start < total and found < limit:
         names = ranked.where((F.col("position") >= start) & (F.col("position") < start + round_size))
-        landed = descriptions.join(F.broadcast(names.select(F.col("name").alias("dsc_file"))),
-                                   "dsc_file", "left_semi")
+        low, high = names.agg(F.min("name"), F.max("name")).first()
+        landed = descriptions.where(F.col("dsc_file").between(low, high)).join(
+            names.select(F.col("name").alias("dsc_file")), "dsc_file", "left_semi")
         hits = names.join(ls.labelled_names(_scan(landed), label), "name", "left_semi")
-        hits.select("image_id", "name", "position").write.mode("append").parquet(f"{out}/matches")
-        found = spark.read.parquet(f"{out}/matches").count()
+        hits.select("image_id", "name", "position").write.mode("append").parquet(path)
+        found = spark.read.parquet(path).count()
         start += round_size
         rounds += 1
     if rounds == 0:
         return ranked.where(F.lit(False)).select("image_id", "name", "position")
-    matches = spark.read.parquet(f"{out}/matches")
+    matches = spark.read.parquet(path)
     return matches.orderBy("position").limit(limit)
 
 

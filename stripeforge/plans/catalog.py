@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stripeforge import presets, schemas
 from stripeforge.functions import sizes
 from stripeforge.operators import catalog as cat
-from stripeforge.session import job_dir
+from stripeforge.session import job_dir, new_path, write_new
 from stripeforge.sources.csv import read_csv, write_csv
 from stripeforge.sources.descriptions import scan_descriptions as _scan
 from stripeforge.sources.image_files import scan_image_files as _scan_files
@@ -45,8 +45,7 @@ def scan_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _write_quarantine(spark: SparkSession, scan: DataFrame, files: DataFrame, out: str,
                       fail_on_image: bool) -> DataFrame:
     rejected = cat.quarantine_descriptions(scan, files, keep_body=True)
-    rejected.write.parquet(f"{out}/quarantine")
-    stored = spark.read.parquet(f"{out}/quarantine")
+    stored = write_new(rejected, f"{out}/quarantine")
     if fail_on_image and stored.where("has_image").limit(1).count() > 0:
         raise RuntimeError(f"descriptions with images were rejected; see {out}/quarantine")
     return stored.select("dsc_file", "modified_at", "reason", "has_image")
@@ -128,27 +127,26 @@ def build_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     with their bodies); from it the job writes ``<out>/quarantine``
     (rejected descriptions with their bodies), ``<out>/catalog`` (Parquet,
     sorted by ``dsc_file`` so lookups by key skip row groups) and
-    ``<out>/csv`` (the catalog as CSV with a header). Returns the written
-    catalog.
+    ``<out>/csv`` (the catalog as CSV with a header). A later run into the same
+    folder writes beside them (``catalog-2``, ...). Returns the written catalog.
     """
     out = out_dir or job_dir(spark, "catalog")
     scan = _scan(read_table(spark, tables_dir, "descriptions"), keep_body=True)
-    scan.write.parquet(f"{out}/scanned")
-    scan = spark.read.parquet(f"{out}/scanned")
+    scan = write_new(scan, f"{out}/scanned")
     files = image_files(spark, tables_dir)
     _write_quarantine(spark, scan, files, out, fail_on_image)
     built = cat.build_catalog(scan.drop("body"), files)
-    built.sortWithinPartitions("dsc_file").write.parquet(f"{out}/catalog")
-    stored = spark.read.schema(schemas.CATALOG).parquet(f"{out}/catalog")
-    write_csv(stored, f"{out}/csv")
+    stored = write_new(built.sortWithinPartitions("dsc_file"), f"{out}/catalog")
+    write_csv(stored, new_path(spark, f"{out}/csv"))
     return stored
 
 
 def export_catalog_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the catalog as CSV to ``<out>/csv`` and return it read back with its schema."""
     out = out_dir or job_dir(spark, "catalog-csv")
-    write_csv(catalog(spark, tables_dir), f"{out}/csv")
-    return read_csv(spark, f"{out}/csv", schemas.CATALOG)
+    path = new_path(spark, f"{out}/csv")
+    write_csv(catalog(spark, tables_dir), path)
+    return read_csv(spark, path, schemas.CATALOG)
 
 
 def landscape_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +176,3 @@ def label_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows changed by each correction rule, zero included."""
     return cat.label_rule_audit(raw_catalog(spark, tables_dir))
 
-
-def catalog_with_split_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog(spark, tables_dir).select("dsc_file", "lesion_type", "diagnosis", "resolution")
-

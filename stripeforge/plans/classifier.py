@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stripeforge.operators import classifier as clf
 from stripeforge.plans.images import augment_images
 from stripeforge.plans.split import manifests
-from stripeforge.session import job_dir
+from stripeforge.session import job_dir, write_new
 
 
 def lesion_classifier(spark: SparkSession, tables_dir: str, stripes_path: str | None = None,
@@ -18,11 +18,8 @@ def lesion_classifier(spark: SparkSession, tables_dir: str, stripes_path: str |
     the training rows) reads a small table instead of recomputing stripes.
     """
     out = out_dir or job_dir(spark, "lesion-classifier")
-    stripes = spark.read.parquet(stripes_path) if stripes_path else augment_images(spark, tables_dir)
+    stripes = spark.read.parquet(stripes_path) if stripes_path else augment_images(spark, tables_dir, jpeg=False)
     labelled = manifests(spark, tables_dir).join(clf.stripe_features(stripes), "stripe_file")
-    labelled.write.parquet(f"{out}/features")
-    scored = clf.train_and_score(spark.read.parquet(f"{out}/features"))
-    scored.write.parquet(f"{out}/scores")
-    stored = spark.read.parquet(f"{out}/scores")
-    clf.auc_by_dataset(stored).write.parquet(f"{out}/auc")
+    stored = write_new(clf.train_and_score(write_new(labelled, f"{out}/features")), f"{out}/scores")
+    write_new(clf.auc_by_dataset(stored), f"{out}/auc")
     return stored

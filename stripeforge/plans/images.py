@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from stripeforge import presets
 from stripeforge.functions import pixels as px
+from stripeforge.functions.codecs import register_jpeg_encoder
 from stripeforge.functions.names import stripe_name
 from stripeforge.operators import images as img
 from stripeforge.operators import rasters as ras
 from stripeforge.plans.catalog import catalog, image_files
 from stripeforge.plans.split import split_catalog
-from stripeforge.session import job_dir, materialize
+from stripeforge.session import job_dir, materialize, write_new
+from stripeforge.sources.named_files import write_named_files
 from stripeforge.sources.tables import read_table
 
 
@@ -34,7 +36,7 @@ def validate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_rasters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each catalog image with its raster's status and, when ok, its pixels."""
-    return ras.attach_rasters(catalog(spark, tables_dir, keep_path=True), rasters(spark, tables_dir))
+    return ras.attach_rasters(catalog_keys(spark, tables_dir), rasters(spark, tables_dir))
 
 
 def size_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +46,7 @@ def size_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_rasters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of catalog images with byte-identical rasters, and the splits they fall in."""
-    attached = ras.attach_rasters(catalog(spark, tables_dir, keep_path=True),
-                                  rasters(spark, tables_dir))
+    attached = ras.attach_rasters(catalog_keys(spark, tables_dir), rasters(spark, tables_dir))
     split = split_catalog(spark, tables_dir).select("dsc_file", "dataset")
     return ras.duplicate_rasters(attached, split)
 
@@ -117,31 +118,57 @@ def catalog_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stripes(spark: SparkSession, tables_dir: str, stripe=presets.STORED_STRIPE_SIZE,
-            keys: DataFrame | None = None) -> DataFrame:
-    """Augmented stripes of every catalog image with a decodable raster (lazily)."""
+            keys: DataFrame | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Augmented stripes of every catalog image with a complete raster (lazily)."""
     keys = keys if keys is not None else catalog_keys(spark, tables_dir)
-    attached = ras.attach_rasters(keys, rasters(spark, tables_dir), carry=["lesion_type"])
+    source = source if source is not None else rasters(spark, tables_dir)
+    attached = ras.attach_rasters(keys, source, carry=["lesion_type"])
     ok = attached.where((F.col("status") == "ok") & F.col("lesion_type").isNotNull()
-                        & (F.col("lesion_type") != ""))
+                        & (F.col("lesion_type") != "") & (F.length("data") == ras.expected_bytes()))
     cut = img.augment(ok, stripe)
     return cut.select(stripe_name().alias("stripe_file"), "dsc_file", "width", "height", "data")
 
 
 def augment_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                   stripe=presets.STORED_STRIPE_SIZE) -> DataFrame:
+                   stripe=presets.STORED_STRIPE_SIZE, rasters_table: str | None = None,
+                   jpeg: bool = True) -> DataFrame:
     """Cut every catalog image into its stripes and write them.
 
     Writes ``<out>/stripes`` (Parquet, one row per stripe, sorted by name so
-    a lookup by stripe name skips row groups) and ``<out>/missing_rasters``
-    (catalog images without a decodable raster, with their status).
-    Returns the written stripes. JPEG files are written by
-    :func:`stripeforge.plans.stores.store_stripes`.
+    a lookup by stripe name skips row groups), ``<out>/missing_rasters``
+    (catalog images without a complete raster, with the reason) and, with ``jpeg``,
+    one JPEG file per stripe in ``<out>/stripe_files``. ``rasters_table`` names a table
+    made by :func:`stripeforge.operators.rasters.bucket_rasters` to read the pixels from.
+    Returns the written stripes.
     """
     out = out_dir or job_dir(spark, "augment")
     keys = catalog_keys(spark, tables_dir)
-    status = ras.raster_status(keys.select("dsc_file", ras.origin_of().alias("origin")),
-                               rasters(spark, tables_dir))
-    status.where(F.col("status") != "ok").select("dsc_file", "status").write.parquet(f"{out}/missing_rasters")
-    (stripes(spark, tables_dir, stripe, keys).sortWithinPartitions("stripe_file")
-     .write.parquet(f"{out}/stripes"))
-    return spark.read.parquet(f"{out}/stripes")
+    source = spark.table(rasters_table) if rasters_table else rasters(spark, tables_dir)
+    write_new(ras.unusable_rasters(keys, source), f"{out}/missing_rasters")
+    stored = write_new(stripes(spark, tables_dir, stripe, keys, source).sortWithinPartitions("stripe_file"),
+                       f"{out}/stripes")
+    if jpeg:
+        write_stripe_files(stored, f"{out}/stripe_files").write.format("noop").mode("overwrite").save()
+    return stored
+
+
+def write_stripe_files(stripes: DataFrame, folder: str) -> DataFrame:
+    """Encode each stripe as an RGB JPEG and write it to ``<folder>/<stripe_file>``, when the result is run."""
+    fn = register_jpeg_encoder(stripes.sparkSession)
+    encoded = stripes.select("stripe_file", "width", "height", F.expr(f"{fn}(data, width, height)").alias("jpeg"))
+    return write_named_files(encoded, "stripe_file", "jpeg", folder, carry=["width", "height"])
+
+
+def stripe_quality(spark: SparkSession, tables_dir: str, stripe=presets.STORED_STRIPE_SIZE) -> DataFrame:
+    """Each stripe's share of canvas left by padding, rotation and cropping.
+
+    The share depends on the size of the image only, so it is worked out once for each size.
+    """
+    attached = ras.attach_rasters(catalog_keys(spark, tables_dir), rasters(spark, tables_dir), carry=["lesion_type"])
+    sized = materialize(attached.where((F.col("status") == "ok") & (F.col("lesion_type") != "")
+                                       & (F.length("data") == ras.expected_bytes()))
+                        .select("dsc_file", "lesion_type", "width", "height"), "image-sizes")
+    shares = img.fill_shares(sized.select("lesion_type", "width", "height").distinct(), stripe)
+    return (sized.withColumn("size", F.concat_ws("x", "width", "height")).join(shares, ["size", "lesion_type"])
+            .select(stripe_name().alias("stripe_file"), "dsc_file", "fill_share",
+                    (F.col("fill_share") > 0.5).alias("mostly_canvas")))

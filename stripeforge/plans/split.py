@@ -10,7 +10,7 @@ from stripeforge.functions.names import stripe_name as _stripe_name
 from stripeforge.operators import manifests as man
 from stripeforge.operators import split as sp
 from stripeforge.plans.catalog import catalog
-from stripeforge.session import job_dir, materialize
+from stripeforge.session import job_dir, materialize, new_path
 
 
 def split_catalog(spark: SparkSession, tables_dir: str, seed=presets.SEED) -> DataFrame:
@@ -104,14 +104,15 @@ def build_manifests(spark: SparkSession, tables_dir: str, out_dir: str | None =
     laid_out = (ranked.repartitionByRange(parts, "dataset", "position")
                 .sortWithinPartitions("dataset", "position"))
     writer = laid_out.write.partitionBy("dataset")
+    path = new_path(spark, f"{out}/manifests")
     if file_format == "csv":
-        writer.option("header", "true").csv(f"{out}/manifests")
+        writer.option("header", "true").csv(path)
         stored = (spark.read.option("header", "true")
                   .schema("stripe_file string, binary_lesion_type bigint, position bigint, dataset string")
-                  .csv(f"{out}/manifests"))
+                  .csv(path))
     else:
-        writer.parquet(f"{out}/manifests")
-        stored = spark.read.parquet(f"{out}/manifests")
+        writer.parquet(path)
+        stored = spark.read.parquet(path)
     return stored.select("dataset", "stripe_file", "binary_lesion_type")
 
 

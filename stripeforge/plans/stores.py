@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stripeforge import presets
-from stripeforge.functions.codecs import register_jpeg_encoder
-from stripeforge.plans.images import augment_images
-from stripeforge.session import job_dir
+from stripeforge.plans.images import augment_images, write_stripe_files
+from stripeforge.session import job_dir, write_new
 from stripeforge.sources.descriptions import current_versions
 from stripeforge.sources.named_files import write_named_files
 from stripeforge.sources.tables import read_table
@@ -28,8 +27,7 @@ def store_descriptions(spark: SparkSession, tables_dir: str, out_dir: str | None
     current = current_versions(read_table(spark, tables_dir, "descriptions"))
     sized = current.select("dsc_file", "body", F.octet_length("body").cast("bigint").alias("bytes"))
     result = write_named_files(sized, "dsc_file", "body", f"{out}/descriptions", carry=["bytes"])
-    result.select(F.col("name").alias("dsc_file"), "bytes", "written").write.parquet(f"{out}/written")
-    return spark.read.parquet(f"{out}/written")
+    return write_new(result.select(F.col("name").alias("dsc_file"), "bytes", "written"), f"{out}/written")
 
 
 def store_stripes(spark: SparkSession, tables_dir: str, stripes_path: str | None = None,
@@ -39,11 +37,8 @@ def store_stripes(spark: SparkSession, tables_dir: str, stripes_path: str | None
     Returns ``stripe_file, width, height`` of the written images.
     """
     out = out_dir or job_dir(spark, "stored-stripes")
-    fn = register_jpeg_encoder(spark)
-    source = spark.read.parquet(stripes_path) if stripes_path else augment_images(spark, tables_dir, stripe=stripe)
-    encoded = source.select("stripe_file", "width", "height",
-                            F.expr(f"{fn}(data, width, height)").alias("jpeg"))
-    result = write_named_files(encoded, "stripe_file", "jpeg", f"{out}/stripe_files", carry=["width", "height"])
-    (result.where("written").select(F.col("name").alias("stripe_file"), "width", "height")
-     .write.parquet(f"{out}/written"))
-    return spark.read.parquet(f"{out}/written")
+    source = (spark.read.parquet(stripes_path) if stripes_path
+              else augment_images(spark, tables_dir, stripe=stripe, jpeg=False))
+    result = write_stripe_files(source, f"{out}/stripe_files")
+    return write_new(result.where("written").select(F.col("name").alias("stripe_file"), "width", "height"),
+                     f"{out}/written")

@@ -85,7 +85,6 @@ DESCRIPTION_FIELDS = T.StructType([
             T.StructField("diagnosis_confirm_type", T.VariantType()),
         ])),
     ])),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 # The catalog written by the catalog job, in column order.

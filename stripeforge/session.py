@@ -119,3 +119,44 @@ def materialize(df, name: str):
     path = job_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _attempts(spark: SparkSession, path: str):
+    """``path``, ``path-2``, ``path-3``, ... as far as they exist, and the first one that does not."""
+    attempt, number = path, 1
+    while _exists(spark, attempt):
+        yield attempt
+        number += 1
+        attempt = f"{path}-{number}"
+    yield attempt
+
+
+def new_path(spark: SparkSession, path: str) -> str:
+    """``path``, or the next free ``path-2``, ``path-3``, ... when earlier runs have written there.
+
+    Jobs that are run again into one folder write beside their earlier output
+    and never remove it; :func:`current_path` finds the newest.
+    """
+    return list(_attempts(spark, path))[-1]
+
+
+def current_path(spark: SparkSession, path: str) -> str | None:
+    """The newest complete output written under ``path`` by :func:`new_path`, if any.
+
+    An output without its ``_SUCCESS`` file was aborted and does not count.
+    """
+    complete = [p for p in list(_attempts(spark, path))[:-1] if _exists(spark, f"{p}/_SUCCESS")]
+    return complete[-1] if complete else None
+
+
+def write_new(df, path: str):
+    """Write ``df`` to :func:`new_path` of ``path`` as Parquet and read it back."""
+    spark = df.sparkSession
+    path = new_path(spark, path)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

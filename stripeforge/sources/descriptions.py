@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stripeforge import schemas
 from stripeforge.operators.balance import spread
 
-JSON_BLANKS = " \t\n\r"
-
 SCAN_COLUMNS = ("dsc_file", "modified_at", "parse_ok", "image_id", "json_name",
                 "pixels_x", "pixels_y", "benign_malignant", "diagnosis",
                 "diagnosis_confirm_type")
@@ -41,34 +40,35 @@ def _string_leaf(value: Column) -> Column:
                   F.variant_get(value, "$", "string"))
 
 
-def is_json_object(body: Column, parsed_corrupt: Column) -> Column:
-    """True when ``body`` is one JSON object.
+#: Strict JSON: double quotes only, no NaN or Infinity.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _ends_with_its_object(body: Column) -> Column:
+    """True unless text follows the object in ``body``, for bodies that hold ``}`` before ``]``.
 
-    The field parser accepts objects only; it flags a body as corrupt both
-    for broken text and for a field of another type. Only flagged bodies are
-    checked again with the full JSON parser, so the second parse is rare.
-    Text after the closing brace is rejected.
+    Inside brackets such a body can pass for a whole array, ``[{...}] ...]``. As
+    the value of a member it cannot.
     """
-    trimmed = F.rtrim(body, F.lit(JSON_BLANKS))
-    closes = trimmed.endswith(F.lit("}"))
-    opens = F.ltrim(body, F.lit(JSON_BLANKS)).startswith(F.lit("{"))
-    reparsed = F.try_parse_json(body).isNotNull()
-    return (F.when(parsed_corrupt.isNull(), closes)
-            .otherwise(opens & closes & reparsed))
+    member = F.from_json(F.concat(F.lit('{"o":'), body, F.lit("}")), "o struct<_id: variant>, _corrupt string",
+                         {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
+    return F.when(body.rlike(r"\}\s*\]"), member["_corrupt"].isNull()).otherwise(F.lit(True))
 
 
 def parse_description_fields(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``parse_ok`` and the parsed fields the catalog needs to ``df``.
 
-    A field that is absent, null, of another JSON type or under a null or
-    absent parent is null; ``''`` stays ``''``. When the body is not one JSON
-    object every parsed field is null.
+    ``parse_ok`` is true when the body is one JSON object with nothing but white
+    space around it. The parser stops after the first value of a text, so the body is
+    parsed as the only element of an array, which leaves no room for more text. A field
+    that is absent, null, of another JSON type or under a null or absent parent
+    is null; ``''`` stays ``''``. Without an object every parsed field is null.
     """
-    parsed = F.from_json(F.col(body), schemas.DESCRIPTION_FIELDS,
-                         {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    staged = df.withColumn("_j", parsed)
-    ok = is_json_object(F.col(body), F.col("_j._corrupt_record"))
-    staged = staged.withColumn("parse_ok", ok)
+    parsed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(schemas.DESCRIPTION_FIELDS),
+                         STRICT_JSON)
+    staged = df.withColumn("_a", parsed).withColumn("_j", F.get("_a", F.lit(0)))
+    ok = (F.size("_a") == 1) & F.col("_j").isNotNull() & _ends_with_its_object(F.col(body))
+    staged = staged.withColumn("parse_ok", F.coalesce(ok, F.lit(False))).drop("_a")
 
     def field(c: Column) -> Column:
         return F.when(F.col("parse_ok"), c)

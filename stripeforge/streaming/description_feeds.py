@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stripeforge import presets, schemas
 from stripeforge.functions.sizes import with_size_measures
 from stripeforge.operators import catalog as cat
+from stripeforge.session import current_path, new_path
 from stripeforge.sources.descriptions import parse_description_fields
 from stripeforge.streaming.feeds import batch_partition_sink, compact, latest_per_key, run_available, table_stream
 
@@ -132,14 +133,9 @@ def run_upsert_catalog(spark: SparkSession, descriptions_path: str, image_files_
     updates = spark.read.parquet(f"{out_dir}/updates")
     version = updates.agg(F.max("batch_id")).collect()[0][0]
     target = f"{out_dir}/catalog/version={version}"
-    if not _exists(spark, target):
+    if current_path(spark, target) is None:  # also when an earlier run was stopped while it wrote
         compact(spark, f"{out_dir}/updates", ["dsc_file"], compact_every)
         state = latest_per_key(spark, f"{out_dir}/updates", ["dsc_file"])
-        catalog_from_state(state).write.parquet(target)
-    return spark.read.schema(schemas.CATALOG).parquet(target)
+        catalog_from_state(state).write.parquet(new_path(spark, target))
+    return spark.read.schema(schemas.CATALOG).parquet(current_path(spark, target))
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -10,6 +10,7 @@ latest batch that changed it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from stripeforge.session import current_path, new_path
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -92,8 +95,7 @@ def _snapshots(spark: SparkSession, table: str) -> list[int]:
     done = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto=") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if status.isDirectory() and re.fullmatch(r"upto=\d+", name) and current_path(spark, f"{table}_snapshots/{name}"):
             done.append(int(name[len("upto="):]))
     return sorted(done)
 
@@ -111,7 +113,7 @@ def latest_per_key(spark: SparkSession, table: str, keys: Sequence[str]) -> Data
     covered = _snapshots(spark, table)
     if covered:
         upto = covered[-1]
-        snapshot = spark.read.parquet(f"{table}_snapshots/upto={upto}").withColumn("batch_id", F.lit(upto))
+        snapshot = spark.read.parquet(current_path(spark, f"{table}_snapshots/upto={upto}")).withColumn("batch_id", F.lit(upto))
         updates = updates.where(F.col("batch_id") > upto).unionByName(snapshot.select(*updates.columns))
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
@@ -131,4 +133,4 @@ def compact(spark: SparkSession, table: str, keys: Sequence[str], every: int = 2
     if newest is None or newest - last < every:
         return
     current = latest_per_key(spark, table, keys)
-    current.write.parquet(f"{table}_snapshots/upto={newest}")
+    current.write.parquet(new_path(spark, f"{table}_snapshots/upto={newest}"))

@@ -61,14 +61,31 @@ def test_no_keyed_shuffle_carries_pixels(spark, small_dir):
         assert all("data" not in cols for _, cols, _ in exchanges), exchanges
 
 
-def test_spread_leaves_well_split_inputs_alone(spark):
-    from stripeforge.operators.balance import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread(many)._jdf.rdd().getNumPartitions() == cores * 2
-    few = spark.range(1000).coalesce(1)
-    assert spread(few)._jdf.rdd().getNumPartitions() == cores
+def test_spread_only_when_the_session_asks_for_it(spark):
+    from stripeforge.operators.balance import SPREAD_SETTING, spread
+
+    df = spark.range(1000).coalesce(1)
+    assert spread(df) is df
+    spark.conf.set(SPREAD_SETTING, "6")
+    try:
+        assert spread(df)._jdf.rdd().getNumPartitions() == 6
+    finally:
+        spark.conf.unset(SPREAD_SETTING)
+
+
+def test_bucketed_rasters_keep_their_pixels_in_place(spark, small_dir):
+    import uuid
+
+    keys = images.catalog_keys(spark, small_dir)
+    table = ras.bucket_rasters(images.rasters(spark, small_dir), f"rasters_{uuid.uuid4().hex[:8]}", 4)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        exchanges = [n for n in nodes(images.stripes(spark, small_dir, keys=keys, source=table))
+                     if n[0] == "ShuffleExchangeExec"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert exchanges and all("data" not in cols for _, cols, _ in exchanges), exchanges
 
 
 def test_parquet_scans_read_only_needed_columns(spark, small_dir):
