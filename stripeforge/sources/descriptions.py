@@ -9,12 +9,13 @@ by the parser and stay untouched in the body.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stripeforge import schemas
 from stripeforge.operators.balance import spread
+from stripeforge.sources.image_folder import list_files, read_files
 
 SCAN_COLUMNS = ("dsc_file", "modified_at", "parse_ok", "image_id", "json_name",
                 "pixels_x", "pixels_y", "benign_malignant", "diagnosis",
@@ -112,3 +113,15 @@ def usable_descriptions(scan: DataFrame) -> DataFrame:
     """Scanned descriptions that can enter the catalog: parsed, with both sizes."""
     return scan.where(F.col("parse_ok") & F.col("pixels_x").isNotNull()
                       & F.col("pixels_y").isNotNull())
+
+
+def read_description_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed fields of every file in ``folder``, one JSON document per file, keyed by the exact file name.
+
+    Files that hold no valid document, empty ones included, keep a row with ``parse_ok`` false.
+    """
+    name = F.substring_index("path", "/", -1).alias("dsc_file")
+    filled = read_files(spark, folder).select(name, F.col("content").cast("string").alias("body"))
+    empty = list_files(spark, folder).where("length = 0").select(name, F.lit("").alias("body"))
+    return parse_description_fields(spread(filled.unionByName(empty))).select(
+        *[c for c in SCAN_COLUMNS if c != "modified_at"])
