@@ -17,7 +17,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="stripeforge-test-")
     session = build_session("local[4]", "stripeforge-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": scratch})
+                            extra={"spark.checkpoint.dir": scratch, "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     yield session
     session.stop()
 
