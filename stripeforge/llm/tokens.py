@@ -26,7 +26,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stripeforge.llm.words import BLANK_SEPARATED, buffer_of, slices, words_within
+from stripeforge.llm.words import buffer_of, code_points, slices, words_within
 from stripeforge.session import ship_package
 from stripeforge.sources.tables import read_table
 
@@ -57,24 +57,11 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
-def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where characters start in UTF-8 bytes, and their kinds."""
-    at = np.flatnonzero((data & 0xC0) != 0x80)
-    code = data[at].astype(np.int32)
-    lead = code.copy()
-    for low, high, more in ((0xC0, 0xE0, 1), (0xE0, 0xF0, 2), (0xF0, 0x100, 3)):
-        wide = np.flatnonzero((lead >= low) & (lead < high))
-        value = lead[wide] & (0x3F >> more)
-        for k in range(1, more + 1):
-            value = value << 6 | (data[at[wide] + k] & 0x3F)
-        code[wide] = value
-    return at, _kinds()[code]
-
-
 def find_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte offsets at which pieces start, the number of the first piece of each text, and start and end of
     the last character of white space where several come before a word (they are split for the word's sake)."""
-    at, kinds = _characters(data)
+    at, code = code_points(data)
+    kinds = _kinds()[code]
     n = len(at)
     if not n:
         return at, np.zeros(len(offsets), np.int64), np.zeros((0, 2), np.int64)
