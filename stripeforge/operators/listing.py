@@ -44,22 +44,12 @@ def page(ranked: DataFrame, offset: int = 0, limit: int = 0) -> DataFrame:
     return ranked.where(cond).select("image_id", "name", "position")
 
 
-def page_listing(listing: DataFrame, offset: int = 0, limit: int = 0) -> DataFrame:
-    """A page of the name-ordered listing."""
-    return page(ranked_records(listing), offset, limit)
-
-
 def undescribed(listing: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Records without any landed description (whatever its body)."""
     done = descriptions.select(F.col("dsc_file").alias("name")).distinct()
     return records(listing).join(done, "name", "left_anti")
 
 
-def resume_ingest(listing: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Records without any landed description, renumbered in name order from 0."""
-    return rank_by_order(undescribed(listing, descriptions), list(ORDER)).select("image_id", "name", "position")
-
-
 def labelled_names(scan: DataFrame, label: str) -> DataFrame:
     """``name`` of every scanned description whose raw label equals ``label`` exactly."""
     return scan.where(F.col("benign_malignant") == F.lit(label)).select(F.col("dsc_file").alias("name"))
