@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
@@ -129,6 +130,7 @@ class ByteLevelBpe:
             raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
         self.library = Tokenizer.from_file(path)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.any_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))))
         letters = _byte_letters()
         spelled = lambda token: bytes(letters[c] for c in token)
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
@@ -216,14 +218,18 @@ class ByteLevelBpe:
 
     def text_counts(self, text: str) -> np.ndarray:
         """Like :meth:`counts` for one text, which may hold special tokens."""
-        split = min(((text.find(s), s) for s in self.special if s in text), default=None)
-        raw = np.frombuffer((text if split is None else text[:split[0]] + split[1]).encode(), np.uint8)
-        counts = self.counts(raw, np.array([0, len(raw)]))
-        if split is None:
-            return counts
-        at = len(text[:split[0]].encode())
-        counts[-1] = (counts[at - 1] if at else 0) + 1
-        return np.r_[counts, counts[-1] + self.text_counts(text[split[0] + len(split[1]):])]
+        found = [(m.start(), m.end()) for m in self.any_special.finditer(text)] if self.special else []
+        cuts = [0, *(end for _, end in found), len(text)]
+        data, offsets = buffer_of(pa.array([text[a:b] for a, b in zip(cuts, cuts[1:])], pa.string()))
+        counts, before = self.counts(data, offsets), 0
+        for k, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
+            if k < len(found):
+                at = b - len(text[slice(*found[k])].encode())
+                counts[b - 1] = (counts[at - 1] if at > a else 0) + 1
+            if b > a:
+                counts[a:b] += before
+                before = counts[b - 1]
+        return counts
 
 
 def _byte_letters() -> dict[str, int]:

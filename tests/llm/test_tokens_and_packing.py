@@ -45,6 +45,12 @@ def test_counts_of_every_prefix_equal_the_library(bpe):
     assert bpe.counts(data, offsets)[[6, 11]].tolist() == [2, 1]
 
 
+def test_text_of_many_records(bpe):
+    text = "one record <|endoftext|>" * 3000 + "the last"  # made up for this test
+    counts = bpe.text_counts(text)
+    assert len(counts) == len(text) and counts[-1] == len(encode(bpe, text))
+
+
 def test_token_table(spark, bpe):
     texts = [*ODD, None, "many words " * 900]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
