@@ -4,7 +4,7 @@ Texts become templates: numbers, units of measure and capitalised words are repl
 by typed placeholders, and the replaced words are kept as the template's slots. Windows
 of eight template words are hashed and joined with those of the benchmark. A run
 of matching windows counts only if its slots are filled consistently: each slot value
-of the item stands for one value in the document, and the other way round. A document
+of the item stands for one value in the document. A document
 holds an item when at least half of the item's windows match.
 
 The items are also entered without name placeholders, so that documents in lower or
@@ -148,10 +148,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     runs = (found.join(known, "window").where(F.size("slots") == F.size("item_slots"))
             .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
             .agg(pairs.alias("pairs"), F.collect_set("item_place").alias("places")))
-    one_to_one = ((F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs"))
-                  & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs")))
+    consistent = F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")
     sizes = known.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
-    return (runs.where(one_to_one)
+    return (runs.where(consistent)
             .withColumn("refilled", F.exists("pairs", lambda p: p["item_slots"] != p["slots"]))
             .groupBy("doc_id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"),

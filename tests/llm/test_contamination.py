@@ -30,6 +30,12 @@ def test_refilled_slots_must_be_consistent(spark, items):
     assert found(spark, items, [other, mixed, other + " " + ITEMS[0][1]]) == {(0, 1): True, (2, 1): False}
 
 
+def test_two_values_may_become_the_same(spark):
+    items = spark.createDataFrame([(1, "Tom has 3 apples and 5 pears in the basket that he takes to the market")],
+                                  "item_id long, text string")
+    assert found(spark, items, ["Anna has 4 apples and 4 pears in the basket that he takes to the market"]) == {(0, 1): True}
+
+
 def test_lists_of_names_and_figures_do_not_match(spark):
     items = spark.createDataFrame([(1, "Anna Tom Maria Ivo Olga Karl Nina Paul Emma Otto 1 2 3 4 5 6 7 8")],
                                   "item_id long, text string")
