@@ -7,8 +7,8 @@ of matching windows counts only if its slots are filled consistently: each slot
 of the item stands for one value in the document. A document
 holds an item when at least half of the item's windows match.
 
-The items are also entered without name placeholders, so that documents in lower or
-upper case match too. Windows in which less than half of the words are plain are left
+Items and documents are also entered without name placeholders, so that copies full of
+names and those in other letter case match too. Windows in which less than half of the words are plain are left
 out, since lists of names or figures would all look alike. Items under eight words
 are not searched for. Null texts match nothing; rows without ``doc_id`` or ``item_id``
 are left out; rows that repeat an id count as one document or item.
@@ -143,7 +143,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     wanted = spark.sparkContext.broadcast(np.packbits(marks).tobytes())
 
     found = (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-             .mapInArrow(_window_rows("doc_id", (True,), wanted), schema).withColumnRenamed("id", "doc_id"))
+             .mapInArrow(_window_rows("doc_id", (True, False), wanted), schema).withColumnRenamed("id", "doc_id"))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     runs = (found.join(known, "window").where(F.size("slots") == F.size("item_slots"))
             .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
