@@ -1,17 +1,18 @@
 """Find benchmark items in documents, also with other numbers, names or units filled in.
 
-Texts become templates: numbers, units of measure and capitalised words are replaced
-by typed placeholders, and the replaced words are kept as the template's slots. Windows
-of eight template words are hashed and joined with those of the benchmark. A run
-of matching windows counts only if its slots are filled consistently: each slot value
-of the item stands for one value in the document. A document
-holds an item when at least half of the item's windows match.
-
-Items and documents are also entered without name placeholders, so that copies full of
-names and those in other letter case match too. Windows in which less than half of the words are plain are left
-out, since lists of names or figures would all look alike. Items under eight words
-are not searched for. Null texts match nothing; rows without ``doc_id`` or ``item_id``
-are left out; rows that repeat an id count as one document or item.
+1. Texts become templates: numbers, units of measure and capitalised words are replaced by typed
+   placeholders, once with and once without those for names. Windows of template words
+   are hashed and joined with those of the benchmark. They have a third of an item's words, four
+   to eight, so that a changed word leaves others intact.
+2. Where a window matches, item and document are laid side by side and compared word by word. Both
+   may fill a slot with different words, but each slot value of the item must stand for one value in the
+   document. Two values of the item may well become the same one.
+3. A document holds an item if half of the item's runs of eight words are found, in one place or
+   several, or if 80% of its words are found in one place.
+
+Windows in which less than half of the words are plain are left out, since lists of names or figures
+would all look alike. Items without any other window, and items under eight words, are not searched for. Null texts match nothing; rows without ``doc_id`` or
+``item_id`` are left out.
 
 Documents are filtered by a bitmap of the benchmark's hashes before the join. The bitmap has
 a fixed size; a larger benchmark makes it less selective, never wrong.
@@ -27,13 +28,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stripeforge.llm.words import (LETTERS_DIGITS, Words, buffer_of, find_words, mixed, slices, window_hashes,
+from stripeforge.llm.words import (LETTERS_DIGITS, Words, buffer_of, find_words, lists, mixed, slices, window_hashes,
                                    words_within)
-from stripeforge.session import ship_package
+from stripeforge.session import materialize, ship_package
 from stripeforge.sources.tables import read_table
 
-WINDOW_WORDS = 8
-LEAST_COVERED = 0.5
+RUN_WORDS = 8
+LEAST_WINDOW = 4
+LEAST_RUNS = 0.5
+LEAST_WORDS = 0.8
 BITMAP_BITS = 24
 
 NUMBER_WORDS = ("one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen "
@@ -71,8 +74,8 @@ def _lower_alike(texts: pa.Array) -> pa.Array:
     return pa.array(["".join(map(alike, t)) for t in texts.to_pylist()], pa.string())
 
 
-def templates(texts: pa.Array, names: bool = True) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words of the texts, their template hashes, and which of them are slots."""
+def templates(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """Words of the texts, and three rows of hashes: the words, their templates, and those with names replaced too."""
     texts = pc.fill_null(texts, "")
     data, offsets = buffer_of(texts)
     lower, _ = buffer_of(_lower_alike(texts))
@@ -80,83 +83,166 @@ def templates(texts: pa.Array, names: bool = True) -> tuple[Words, np.ndarray, n
     if len(data) > 2:  # 3.5, 1,000 and 10:30 are one word
         within[1:-1] |= _INNER[data[1:-1]] & _DIGIT[data[:-2]] & _DIGIT[data[2:]]
     words = words_within(lower, offsets, within)
-    kinds = words.hashes.copy()
-    if not len(kinds):
-        return words, kinds, np.zeros(0, bool)
+    kinds = np.stack([words.hashes] * 3)
+    if not len(words.hashes):
+        return words, kinds
     number = _DIGIT[data[words.starts]] | _one_of(words.hashes, _NUMBERS)
     unit = _one_of(words.hashes, _UNITS) & ~number
-    kinds[number], kinds[unit] = _NUMBER, _UNIT
-    slots = number | unit
-    if names:
-        changed = np.r_[0, np.cumsum(data != lower)]
-        capital = changed[np.minimum(words.starts + 2, words.ends)] - changed[words.starts] == 1
-        name = capital & (changed[words.ends] - changed[words.starts] == 1) & ~slots
-        kinds[name] = _NAME
-        slots = slots | name
-    return words, kinds, slots
-
-
-def _windows(ids: pa.Array, texts: pa.Array, names: bool, wanted: np.ndarray | None) -> pa.RecordBatch:
-    """Rows of (id, place, window, slots) for windows of enough plain words that are in the bitmap, if given."""
-    words, kinds, slots = templates(texts, names)
-    hashes = window_hashes(kinds, WINDOW_WORDS)
-    filled = np.r_[0, np.cumsum(slots)]
-    few = filled[WINDOW_WORDS:] - filled[:-WINDOW_WORDS] <= WINDOW_WORDS // 2 if len(hashes) else np.zeros(0, bool)
-    good = few & (words.left()[:len(hashes)] >= WINDOW_WORDS)
-    if wanted is not None:
-        good &= wanted[hashes >> np.uint64(64 - BITMAP_BITS)]
-    at, owner = np.flatnonzero(good), words.owner()
-    raw = buffer_of(texts)[0].tobytes()
-    word = lambda i: raw[words.starts[i]:words.ends[i]].decode(errors="replace").lower()
-    values = [[word(i) for i in range(a, a + WINDOW_WORDS) if slots[i]] for a in at.tolist()]
-    return pa.RecordBatch.from_arrays(
-        [ids.take(pa.array(owner[at])), pa.array(at - words.first[owner[at]], pa.int64()),
-         pa.array(hashes[at].view(np.int64)), pa.array(values, pa.list_(pa.string()))],
-        ["id", "place", "window", "slots"])
-
-
-def _window_rows(column: str, variants: tuple[bool, ...], wanted=None):
+    kinds[1:, number], kinds[1:, unit] = _NUMBER, _UNIT
+    changed = np.r_[0, np.cumsum(data != lower)]
+    capital = changed[np.minimum(words.starts + 2, words.ends)] - changed[words.starts] == 1
+    kinds[2, capital & (changed[words.ends] - changed[words.starts] == 1) & ~number & ~unit] = _NAME
+    return words, kinds
+
+
+def _runs(flags: np.ndarray, length: int) -> np.ndarray:
+    """How many of every ``length`` consecutive flags are set."""
+    sums = np.r_[0, np.cumsum(flags)]
+    return sums[length:] - sums[:-length]
+
+
+def _windows(kinds: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and hashes of windows with enough plain words; of all windows of words as they are for a negative size."""
+    if size < 0:
+        hashes = window_hashes(kinds[0], -size)
+        yield np.arange(len(hashes)), hashes
+    elif kinds.shape[1] >= size:
+        for row in kinds[1:]:
+            at = np.flatnonzero(_runs(row != kinds[0], size) <= size // 2)
+            yield at, window_hashes(row, size)[at]
+
+
+def _marks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of the bitmap that stand for each hash."""
+    return hashes >> np.uint64(64 - BITMAP_BITS), hashes & np.uint64((1 << BITMAP_BITS) - 1)
+
+
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (p for b in batches for p in slices(b)):
+        words, kinds = templates(part.column("text"))
+        rows = []
+        for item, a, b in zip(part.column("item").to_pylist(), words.first[:-1], words.first[1:]):
+            size = min(RUN_WORDS, max(LEAST_WINDOW, (b - a) // 3))
+            found = {(at, h) for w in _windows(kinds[:, a:b], size) for at, h in zip(*(x.tolist() for x in w))}
+            if b - a < RUN_WORDS:
+                found = ()
+            rows += [(item, size, at, h) for at, h in found]
+        item, size, place, window = zip(*rows) if rows else ((),) * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(item, pa.int64()), pa.array(size, pa.int32()), pa.array(place, pa.int64()),
+             pa.array(np.array(window, np.uint64).view(np.int64))], ["item", "size", "item_place", "window"])
+
+
+def _search(bitmap, sizes: list[int]):
+    """Keep documents with windows that are in the bitmap, together with these windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if wanted is None else np.unpackbits(np.frombuffer(wanted.value, np.uint8)).view(bool)
+        bits = np.unpackbits(np.frombuffer(bitmap.value, np.uint8)).view(bool)
         for part in (p for b in batches for p in slices(b)):
-            for names in variants:
-                yield _windows(part.column(column), part.column("text"), names, bits)
+            words, kinds = templates(part.column("text"))
+            left, places, windows = words.left(), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for size in sizes:
+                for at, hashes in _windows(kinds, size):
+                    one, two = _marks(hashes)
+                    hit = np.flatnonzero(bits[one])
+                    hit = hit[bits[two[hit]] & (left[at[hit]] >= abs(size))]
+                    places.append(at[hit])
+                    windows.append(hashes[hit])
+            place, window = np.concatenate(places), np.concatenate(windows)
+            order = np.argsort(place, kind="stable")
+            place, window = place[order], window[order]
+            owner = words.owner()[place]
+            counts = np.bincount(owner, minlength=part.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("text"), lists(place - words.first[owner], counts),
+                 lists(window.view(np.int64), counts)], ["doc_id", "text", "places", "windows"]).filter(pa.array(counts > 0))
     return run
 
 
+def compare(item: np.ndarray, doc: np.ndarray, shifts: list[int]) -> tuple[float, bool] | None:
+    """Share of the item that the document holds and whether slots are refilled, or None if it does not hold the item.
+
+    ``item`` and ``doc`` are hashes by :func:`templates`; an item's word ``i`` is compared with the document's
+    word ``i + shift``.
+    """
+    n = item.shape[1]
+    usable = _runs(item[2] != item[0], RUN_WORDS) <= RUN_WORDS // 2 if n >= RUN_WORDS else np.zeros(0, bool)
+    exact_only = not usable.any() and not any(len(at) for at, _ in _windows(item, LEAST_WINDOW)) or n < RUN_WORDS
+    as_is, alike = np.zeros(len(usable), bool), np.zeros(len(usable), bool)
+    shares, refills = [0.0], []
+    for shift in shifts:
+        a, b = max(0, -shift), min(n, doc.shape[1] - shift)
+        same, slot = np.zeros(n, bool), np.zeros(n, bool)
+        other = doc[:, a + shift:b + shift]
+        same[a:b] = item[0, a:b] == other[0]
+        if exact_only:
+            if same.all():
+                return 1.0, False
+            continue
+        slot[a:b] = ((item[1:, a:b] == other[1:]) & (item[1:, a:b] != item[0, a:b])).any(axis=0)
+        values = {(int(item[0, i]), int(doc[0, i + shift])) for i in np.flatnonzero(slot)}
+        consistent = len({v for v, _ in values}) == len(values)
+        whole = _runs(same, RUN_WORDS) == RUN_WORDS
+        filled = (_runs(same | slot, RUN_WORDS) == RUN_WORDS) & usable if consistent else whole & usable
+        words = (same | slot).mean() if consistent and (same & ~slot).mean() >= LEAST_WORDS / 2 else same.mean()
+        as_is |= whole
+        alike |= filled
+        if words >= LEAST_WORDS:
+            shares.append(float(words))
+        if words >= LEAST_WORDS or whole.any() or filled.any():
+            refills.append(any(v != w for v, w in values))
+    runs = max(as_is.mean(), alike.sum() / max(1, usable.sum())) if len(usable) else 0.0
+    share = max(*shares, float(runs) if runs >= LEAST_RUNS else 0.0)
+    return (share, all(refills)) if share else None
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (p for b in batches for p in slices(b)):
+        words, kinds = templates(part.column("text"))
+        items = part.column("items").flatten()
+        field = lambda name: pc.struct_field(items, name)
+        own, own_kinds = templates(field("item_text"))
+        owner = np.repeat(np.arange(part.num_rows), np.asarray(pc.list_value_length(part.column("items"))))
+        doc_ids, rows = part.column("doc_id").to_pylist(), []
+        for k, (i, item, shifts) in enumerate(zip(owner, field("item_id").to_pylist(), field("shifts").to_pylist())):
+            held = compare(own_kinds[:, own.first[k]:own.first[k + 1]], kinds[:, words.first[i]:words.first[i + 1]], shifts)
+            if held:
+                rows.append({"doc_id": doc_ids[i], "item_id": item, "covered": held[0], "refilled": held[1]})
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(
+            [("doc_id", pa.int64()), ("item_id", pa.int64()), ("covered", pa.float64()), ("refilled", pa.bool_())]))
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, covered, refilled``: each benchmark item that a document holds.
 
-    ``covered`` is the share of the item's windows found; ``refilled`` tells whether some
+    ``covered`` is the share of the item that is found; ``refilled`` tells whether some
     slot holds another value than in the item.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    schema = "id long, place long, window long, slots array<string>"
-    known = (items.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
-             .mapInArrow(_window_rows("item_id", (True, False)), schema)
-             .select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window",
-                     F.col("slots").alias("item_slots")).distinct())
+    texts = (items.where("item_id IS NOT NULL AND text IS NOT NULL")
+             .select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("item_text")).distinct()
+             .withColumn("item", F.xxhash64("item_id", "item_text")))
+    known = materialize(texts.select("item", F.col("item_text").alias("text")).mapInArrow(
+        _item_windows, "item long, size int, item_place long, window long"), "benchmark-windows")
     marks = np.zeros(1 << BITMAP_BITS, bool)
-    prefix = F.shiftrightunsigned("window", 64 - BITMAP_BITS).cast("int").alias("prefix")
-    marks[np.asarray(known.select(prefix).distinct().toArrow().column("prefix"))] = True
-    wanted = spark.sparkContext.broadcast(np.packbits(marks).tobytes())
-
-    found = (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-             .mapInArrow(_window_rows("doc_id", (True, False), wanted), schema).withColumnRenamed("id", "doc_id"))
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    runs = (found.join(known, "window").where(F.size("slots") == F.size("item_slots"))
-            .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-            .agg(pairs.alias("pairs"), F.collect_set("item_place").alias("places")))
-    consistent = F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")
-    sizes = known.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
-    return (runs.where(consistent)
-            .withColumn("refilled", F.exists("pairs", lambda p: p["item_slots"] != p["slots"]))
-            .groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"),
-                 F.min("refilled").alias("refilled"))
-            .join(sizes, "item_id").withColumn("covered", F.col("found") / F.col("windows"))
-            .where(F.col("covered") >= LEAST_COVERED).select("doc_id", "item_id", "covered", "refilled"))
+    top = F.shiftrightunsigned("window", 64 - BITMAP_BITS)
+    low = F.col("window").bitwiseAND((1 << BITMAP_BITS) - 1)
+    marks[np.asarray(known.select(F.explode(F.array(top, low)).alias("mark")).distinct().toArrow().column("mark"))] = True
+    bitmap = spark.sparkContext.broadcast(np.packbits(marks).tobytes())
+    sizes = sorted(r["size"] for r in known.select("size").distinct().collect())
+
+    hits = materialize(
+        docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        .mapInArrow(_search(bitmap, sizes), "doc_id long, text string, places array<long>, windows array<long>")
+        .withColumn("doc", F.xxhash64("doc_id", "text")), "benchmark-hits")
+    places = hits.select("doc", F.explode(F.arrays_zip("places", "windows")).alias("hit")).select(
+        "doc", F.col("hit.places").alias("place"), F.col("hit.windows").alias("window"))
+    near = (places.join(known, "window").groupBy("doc", "item")
+            .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts")).join(texts, "item")
+            .groupBy("doc").agg(F.collect_list(F.struct("item_id", "item_text", "shifts")).alias("items")))
+    return (hits.select("doc", "doc_id", "text").dropDuplicates(["doc"]).join(near, "doc").select("doc_id", "text", "items")
+            .mapInArrow(_compare, "doc_id long, item_id long, covered double, refilled boolean")
+            .groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.min("refilled").alias("refilled")))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

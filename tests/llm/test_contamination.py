@@ -36,6 +36,14 @@ def test_two_values_may_become_the_same(spark):
     assert found(spark, items, ["Anna has 4 apples and 4 pears in the basket that he takes to the market"]) == {(0, 1): True}
 
 
+def test_copies_with_changed_words(spark):
+    texts = ["a farmer keeps brown hens behind the old barn and sells fresh eggs every morning",
+             "a teacher puts apples into small boxes and every child takes apples home while the remaining apples stay at school"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    assert found(spark, items, [texts[0].replace("old", "odl"), texts[1].replace("apples", "oranges")]) == {
+        (0, 0): False, (1, 1): False}
+
+
 def test_lists_of_names_and_figures_do_not_match(spark):
     items = spark.createDataFrame([(1, "Anna Tom Maria Ivo Olga Karl Nina Paul Emma Otto 1 2 3 4 5 6 7 8")],
                                   "item_id long, text string")
