@@ -11,7 +11,8 @@
    several, or if 80% of its words are found in one place.
 
 Windows in which less than half of the words are plain are left out, since lists of names or figures
-would all look alike. Items without any other window, and items under eight words, are not searched for. Null texts match nothing; rows without ``doc_id`` or
+would all look alike. Items without any other window, and items under eight words, are found as exact copies
+but for letter case and punctuation, however short they are. Null texts match nothing; rows without ``doc_id`` or
 ``item_id`` are left out.
 
 Documents are filtered by a bitmap of the benchmark's hashes before the join. The bitmap has
@@ -124,8 +125,9 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for item, a, b in zip(part.column("item").to_pylist(), words.first[:-1], words.first[1:]):
             size = min(RUN_WORDS, max(LEAST_WINDOW, (b - a) // 3))
             found = {(at, h) for w in _windows(kinds[:, a:b], size) for at, h in zip(*(x.tolist() for x in w))}
-            if b - a < RUN_WORDS:
-                found = ()
+            if b - a < RUN_WORDS or not found:
+                size = -min(RUN_WORDS, b - a)
+                found = {(0, int(window_hashes(kinds[0, a:b], -size)[0]))} if size else ()
             rows += [(item, size, at, h) for at, h in found]
         item, size, place, window = zip(*rows) if rows else ((),) * 4
         yield pa.RecordBatch.from_arrays(

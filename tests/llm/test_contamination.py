@@ -36,6 +36,13 @@ def test_two_values_may_become_the_same(spark):
     assert found(spark, items, ["Anna has 4 apples and 4 pears in the basket that he takes to the market"]) == {(0, 1): True}
 
 
+def test_exact_copies_of_items_full_of_names_or_figures_and_short_ones(spark):
+    texts = ["Did Anna Lee, Tom Ray, Ivo Kern, Olga Marsh or Nina Falk write to Karl Otto Brandt", "What is the capital of France?",
+             "Compute 12 + 7 - 5 * 3 + 9 - 2 + 8", "Which Of These Large Rivers Flows Through The Old Town Of Basel"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    assert found(spark, items, [FILLER + t + " " + FILLER for t in texts]) == {(i, i): False for i in range(4)}
+
+
 def test_copies_with_changed_words(spark):
     texts = ["a farmer keeps brown hens behind the old barn and sells fresh eggs every morning",
              "a teacher puts apples into small boxes and every child takes apples home while the remaining apples stay at school"]
