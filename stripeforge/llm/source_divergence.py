@@ -185,11 +185,15 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, mos
     Part ``pair`` ranks the other sources of the language by chi-square distance, part ``term`` the terms that the
     source uses more than its language does, down to rank ``most_terms``. Equal values rank by item.
     """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stripes = materialize(term_stripes(docs, least_documents), "term-stripes")
     totals = (stripes.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("uses").alias("uses"))
               .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "uses"))).alias("totals")))
     terms = stripes.groupBy("lang").agg(F.count(F.when(F.col("term") != "", 1)).alias("n_terms"))
-    values = materialize(stripes.join(totals.join(terms, "lang"), "lang").mapInArrow(
+    # Languages are few and uneven, so each part of a language's terms gets its own copy of the totals.
+    everywhere = totals.join(terms, "lang").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = stripes.withColumn("part", F.pmod(F.hash("term"), F.lit(parts)))
+    values = materialize(dealt.join(everywhere, ["lang", "part"]).drop("part").mapInArrow(
         _diverge(most_terms), "lang string, source string, part string, item string, value long"), "divergences")
     pairs = (values.where("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
