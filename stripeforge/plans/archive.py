@@ -15,6 +15,7 @@ from stripeforge.operators import fetch_log as fl
 from stripeforge.operators import listing as ls
 from stripeforge.operators import segmentations as seg
 from stripeforge.operators.ranking import rank_by_order
+from stripeforge.plans import ingest
 from stripeforge.session import job_dir, materialize, new_path, write_new
 from stripeforge.sources.descriptions import scan_descriptions as _scan
 from stripeforge.sources.tables import read_table
@@ -176,3 +177,9 @@ def segmentation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images with lists, masks to fetch, and masks obtained."""
     obtained = fl.successful_images(_log(spark, tables_dir), "mask")
     return seg.segmentation_coverage(_segs(spark, tables_dir), obtained)
+
+
+def stored_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each stored image and mask file is whole, and if not, why."""
+    checked = ingest.stored_assets(read_table(spark, tables_dir, "stored_files"), read_table(spark, tables_dir, "archive_listing"))
+    return checked.select("image_id", "kind", "path", "valid", "reason")

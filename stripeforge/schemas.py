@@ -58,6 +58,12 @@ FETCH_LOG = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+STORED_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 TABLES = {
     "archive_listing": ARCHIVE_LISTING,
     "descriptions": DESCRIPTIONS,
@@ -65,6 +71,7 @@ TABLES = {
     "image_rasters": IMAGE_RASTERS,
     "segmentations": SEGMENTATIONS,
     "fetch_log": FETCH_LOG,
+    "stored_files": STORED_FILES,
 }
 
 # The description fields the jobs read. Text leaves are parsed as VARIANT so

@@ -113,7 +113,8 @@ def test_fetch_retries_and_validates(spark, scratch_dir):
 
     mirror = os.path.join(scratch_dir, "mirror")
     os.makedirs(mirror)
-    jpeg = b"\xff\xd8" + b"\x01" * 20 + b"\xff\xd9"
+    fn = register_jpeg_encoder(spark)
+    jpeg = bytes(spark.createDataFrame([(bytes(range(200)) * 3,)], "d binary").selectExpr(f"{fn}(d, 10, 20) AS j").first().j)
     _mirror(mirror, "u/ok-after-two", jpeg, "image/jpeg", [500, None, 200])
     _mirror(mirror, "u/never", jpeg, "image/jpeg", [503])
     _mirror(mirror, "u/truncated", jpeg[:-2], "image/jpeg", [200])
@@ -126,6 +127,26 @@ def test_fetch_retries_and_validates(spark, scratch_dir):
                    "u/truncated": (200, 6, False), "u/late": (500, 6, False), "u/missing": (404, 6, False)}
 
 
+def test_a_page_instead_of_an_image_is_fetched_again(spark, scratch_dir):
+    """Answers made up for the test: an error page with status 200 and an image's type, a cut file, then the file."""
+    from test_payloads import made_png
+
+    from stripeforge.sources.archive_client import MirrorTransport, fetch_urls, url_digest
+
+    good = made_png(9, 7, 8, 2, False)
+    for url, kinds in (("u/typed", ["image/png"] * 3), ("u/plain", ["text/html", "text/html", "image/png"])):
+        for attempt, body in enumerate((b"<html>busy</html>", good[:-20], good), 1):
+            with open(f"{scratch_dir}/{url_digest(url)}.{attempt}", "wb") as f:
+                f.write(body)
+        with open(f"{scratch_dir}/{url_digest(url)}.meta", "w") as f:
+            f.write(f'{{"statuses": [200, 200, 200], "content_types": {kinds}}}'.replace("'", '"'))
+    urls = spark.createDataFrame([("u/typed",), ("u/plain",)], "url string")
+    got = fetch_urls(urls, MirrorTransport(scratch_dir), delay=0.0, validate=True).collect()
+    assert [(r.attempts, r.valid, bytes(r.content), r.error) for r in got] == [(3, True, good, None)] * 2
+    short = fetch_urls(urls, MirrorTransport(scratch_dir), delay=0.0, validate=True, max_retries=1).first()
+    assert (short.attempts, short.valid, short.error) == (2, False, "invalid payload: damaged")
+
+
 def test_fetch_listing_pages_until_a_short_page(spark, scratch_dir):
     import json
 
