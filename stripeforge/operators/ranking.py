@@ -2,8 +2,8 @@
 
 A window with no partition (or with few, skewed partitions such as the
 train split) sorts everything in one task. Both rankers here cut the order
-into many buckets whose boundaries follow the order itself, count each
-bucket, turn the counts into offsets and number rows within their bucket.
+into many pieces whose boundaries follow the order itself, count each
+piece, turn the counts into offsets and number rows within their piece.
 The result equals ``row_number()`` over the whole group, independent of how
 the input is partitioned.
 """
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stripeforge.session import materialize
+
 
 def seeded_hash(seed, salt: str, key: Column | str) -> Column:
     """Lower-case hex MD5 of ``'<seed>:<salt>:<key>'`` (or ``'<seed>:<salt><key>'``
@@ -64,43 +66,21 @@ def rank_by_hash(df: DataFrame, group_cols: Sequence[str], hash_col: str, tie_co
     return numbered.drop("_bucket", "_offset", "_group_size")
 
 
-def rank_by_order(df: DataFrame, order_cols: Sequence[str], position: str = "position",
-                  buckets: int | None = None, sample_rows: int = 20) -> DataFrame:
+def rank_by_order(df: DataFrame, order_cols: Sequence[str], position: str = "position") -> DataFrame:
     """0-based global ``position`` in ascending ``order_cols`` order.
 
-    Bucket boundaries come from a small sample of the order keys (about
-    ``sample_rows`` per bucket, so the driver sees a bounded number of
-    keys, never the data). Each row finds its bucket by comparing its key
-    with the boundaries; rows are numbered within buckets and shifted by
-    the bucket offsets. Keys should be unique, or ties broken by a unique
-    last column, for the numbering to be deterministic.
+    Rows are range-partitioned and sorted once and written with their number in the partition. A
+    partition's rows start where those before it end, so one count for each partition is all that
+    moves afterwards. Keys should be unique, or ties broken by a unique last column, for the numbering
+    to be deterministic.
     """
-    spark = df.sparkSession
     order_cols = list(order_cols)
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    key = F.struct(*[F.col(c) for c in order_cols])
-    total = df.count()
-    if total == 0 or buckets == 1:
-        bounds: list = []
-    else:
-        fraction = min(1.0, buckets * sample_rows / total)
-        sample = (df.select(key.alias("_k")).sample(False, fraction, seed=17)
-                  .orderBy("_k").collect())
-        step = max(1, len(sample) // buckets)
-        bounds = [r["_k"] for r in sample[step::step]][: buckets - 1]
-    if bounds:
-        literal = F.array(*[F.struct(*[F.lit(getattr(b, c)).alias(c) for c in order_cols])
-                            for b in bounds])
-        bucket = F.size(F.filter(literal, lambda x: x <= key))
-    else:
-        bucket = F.lit(0)
-    staged = df.withColumn("_bucket", bucket.cast("int"))
-    counts = staged.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
-    numbered = staged.join(F.broadcast(offsets), "_bucket")
-    numbered = numbered.withColumn(position, (F.col("_offset") + F.row_number().over(within) - F.lit(1))
-                                   .cast("bigint"))
-    return numbered.drop("_bucket", "_offset")
+    place = F.monotonically_increasing_id()  # partition number, then 33 bits for the row in it
+    ordered = materialize(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).withColumn("_place", place),
+                          "ranked")
+    part, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return ordered.join(F.broadcast(offsets), part == F.col("_part")).withColumn(position, F.col("_offset") + row).drop(
+        "_place", "_part", "_offset")

@@ -16,7 +16,7 @@ from stripeforge.operators import listing as ls
 from stripeforge.operators import segmentations as seg
 from stripeforge.operators.ranking import rank_by_order
 from stripeforge.plans import ingest
-from stripeforge.session import job_dir, materialize, new_path, write_new
+from stripeforge.session import job_dir, new_path, write_new
 from stripeforge.sources.descriptions import scan_descriptions as _scan
 from stripeforge.sources.tables import read_table
 
@@ -26,13 +26,8 @@ def _listing(spark, tables_dir):
 
 
 def _ranked(spark, tables_dir):
-    """Listing records with their name-order position.
-
-    The exact rank reads its input several times (count, sample, bucket
-    counts, numbering), so the distinct records are written once first.
-    """
-    records = materialize(ls.records(_listing(spark, tables_dir)), "listing-records")
-    return rank_by_order(records, list(ls.ORDER))
+    """Listing records with their name-order position."""
+    return ls.ranked_records(_listing(spark, tables_dir))
 
 
 def _scan_all(spark, tables_dir):
@@ -58,12 +53,8 @@ def page_listing(spark: SparkSession, tables_dir: str, offset: int = 0, limit: i
 
 
 def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records still lacking a landed description, in name order.
-
-    The records to resume are written once before the exact rank reads them.
-    """
-    todo = materialize(ls.undescribed(_listing(spark, tables_dir), read_table(spark, tables_dir, "descriptions")),
-                       "resume-records")
+    """Records still lacking a landed description, in name order."""
+    todo = ls.undescribed(_listing(spark, tables_dir), read_table(spark, tables_dir, "descriptions"))
     return rank_by_order(todo, list(ls.ORDER)).select("image_id", "name", "position")
 
 

@@ -121,6 +121,17 @@ def materialize(df, name: str):
     return spark.read.parquet(path)
 
 
+def small_or_written(df, name: str):
+    """``df`` as it is when Spark expects it to be small enough to broadcast, else written and read back.
+
+    Spark takes the result of an aggregate to be as large as its input. Joined with a large table, a few rows
+    would then make it shuffle that table. The size of a written table is known.
+    """
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    expected = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df if int(str(expected)) <= limit else materialize(df, name)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

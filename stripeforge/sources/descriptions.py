@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from stripeforge import schemas
 from stripeforge.operators.balance import spread
+from stripeforge.session import small_or_written
 from stripeforge.sources.image_folder import list_files, read_files
 
 SCAN_COLUMNS = ("dsc_file", "modified_at", "parse_ok", "image_id", "json_name",
@@ -93,15 +94,23 @@ def scan_descriptions(descriptions: DataFrame, keep_body: bool = False) -> DataF
     Each landed row is parsed once, map-side, and the current version is
     chosen by ``max`` over ``(modified_at, body, fields...)``. Parsing before
     the aggregate keeps later filters on parsed fields above it, so the
-    optimizer can never copy the parser into a pushed-down predicate.
+    optimizer can never copy the parser into a pushed-down predicate. Bodies only
+    settle ties, so those of rows without a tie stay where they were read.
 
     Columns: ``dsc_file, modified_at, parse_ok, image_id, json_name,
     pixels_x, pixels_y, benign_malignant, diagnosis, diagnosis_confirm_type``
     (and ``body`` when ``keep_body``).
     """
     fields = list(SCAN_COLUMNS[2:])
-    parsed = parse_description_fields(spread(descriptions.select("dsc_file", "modified_at", "body")))
-    latest = F.max(F.struct("modified_at", "body", *fields)).alias("_v")
+    landed = descriptions.select("dsc_file", "modified_at", "body")
+    body = F.col("body")
+    if not keep_body:
+        ties = small_or_written(landed.groupBy("dsc_file", "modified_at").agg(F.count("*").alias("_rows")).where("_rows > 1"),
+                                "description-ties")
+        landed = landed.join(ties, ["dsc_file", "modified_at"], "left")
+        body = F.when(F.col("_rows").isNotNull(), F.col("body"))
+    parsed = parse_description_fields(spread(landed))
+    latest = F.max(F.struct("modified_at", body.alias("body"), *fields)).alias("_v")
     current = parsed.groupBy("dsc_file").agg(latest)
     columns = ["dsc_file"] + [F.col(f"_v.{c}").alias(c) for c in SCAN_COLUMNS[1:]]
     if keep_body:

@@ -108,7 +108,7 @@ def test_clean_labels_is_idempotent(spark):
 def test_rank_by_order_equals_row_number(spark):
     df = spark.createDataFrame([(f"n{i % 37:03d}", f"id{i:04d}") for i in range(500)],
                                "name string, image_id string").repartition(7)
-    got = {(r.name, r.image_id): r.position for r in rank_by_order(df, ["name", "image_id"], buckets=6).collect()}
+    got = {(r.name, r.image_id): r.position for r in rank_by_order(df, ["name", "image_id"]).collect()}
     want = {(r.name, r.image_id): r.p for r in
             df.select("name", "image_id",
                       (F.row_number().over(Window.orderBy("name", "image_id")) - 1).alias("p")).collect()}

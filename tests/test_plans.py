@@ -101,3 +101,25 @@ def test_round_reads_push_the_position_range_into_the_scan(spark, small_dir, scr
     one_round = ranked.where((F.col("position") >= 100) & (F.col("position") < 200))
     plan = one_round._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(position), GreaterThanOrEqual(position,100), LessThan(position,200)]" in plan
+
+
+def test_versions_are_chosen_without_moving_bodies(spark, scratch_dir):
+    """Only bodies of versions with equal times are compared; the greatest wins."""
+    from stripeforge.sources.descriptions import scan_descriptions
+
+    body = lambda label, pad: f'{{"meta":{{"clinical":{{"benign_malignant":"{label}"}}}},"notes":"{pad}"}}'
+    spark.range(3000).selectExpr("concat('f', id) dsc_file", "timestamp_seconds(id) modified_at",
+                                 f"'{body('old', 'x')}' body").write.parquet(f"{scratch_dir}/d")
+    tied = [("f1", 9, body("a", "y")), ("f1", 9, body("b", "")), ("f1", 9, body("a", "")), ("f2", 9, body("c", "")), ("f2", 9, body("c", ""))]
+    landed = spark.read.parquet(f"{scratch_dir}/d").unionByName(
+        spark.createDataFrame(tied, "dsc_file string, s long, body string").selectExpr("dsc_file", "timestamp_seconds(s) modified_at", "body"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # the table is larger, its ties are not
+    try:
+        scan = scan_descriptions(landed)
+        moved = [cols for name, cols, _ in nodes(scan) if name == "ShuffleExchangeExec"]
+        got = {r.dsc_file: r.benign_malignant for r in scan.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert moved and all("body" not in cols for cols in moved)
+    assert len(got) == 3000 and (got["f1"], got["f2"], got["f3"]) == ("b", "c", "old")
