@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stripeforge import presets
 from stripeforge.operators.ranking import rank_by_hash, seeded_hash
+from stripeforge.session import materialize
 
 
 def quota(n: Column, ratio: float = presets.VAL_RATIO,
@@ -71,6 +72,46 @@ def stratified_split(catalog: DataFrame, strata: Sequence[str] = presets.SPLIT_S
     return positioned.withColumn("dataset", dataset).drop("position", "stratum_size")
 
 
+def fill_split(placed: DataFrame, given: str, strata: Sequence[str] = presets.SPLIT_STRATA, seed=presets.SEED,
+               val_ratio: float = presets.VAL_RATIO, test_ratio: float = presets.TEST_RATIO,
+               min_size: int = presets.MIN_STRATUM_FOR_HOLDOUT, key: str = "dsc_file") -> DataFrame:
+    """Add ``dataset``: what column ``given`` says where it is not null, else what the stratum still lacks.
+
+    Rows without a given dataset fill what the quotas of their stratum lack in val, then in test, in the seeded
+    order of the stratum; the rest train. ``placed`` is read several times and should be a written table.
+    """
+    strata = list(strata)
+    count = lambda name: F.count(F.when(F.col(given) == name, 1))
+    taken = placed.groupBy(*strata).agg(count("val").alias("_val"), count("test").alias("_test"))
+    same = lambda a, b, mark="": [a[c].eqNullSafe(b[mark + c]) for c in strata]
+    quotas = stratum_quotas(placed, strata, val_ratio, test_ratio, min_size)
+    room = quotas.join(taken, same(quotas, taken)).select(
+        *[quotas[c].alias(f"_{c}") for c in strata],
+        F.greatest(F.lit(0), F.col("val") - F.col("_val")).alias("_val_room"),
+        F.greatest(F.lit(0), F.col("test") - F.col("_test")).alias("_test_room"))
+    free = stratum_position(placed.where(F.col(given).isNull()), strata, seed, key)
+    filled = free.join(room, same(free, room, "_")).withColumn(
+        "dataset", F.when(F.col("position") <= F.col("_val_room"), "val")
+        .when(F.col("position") <= F.col("_val_room") + F.col("_test_room"), "test").otherwise("train"))
+    columns = [*placed.columns, "dataset"]
+    fixed = placed.where(F.col(given).isNotNull()).withColumn("dataset", F.col(given))
+    return fixed.select(*columns).unionByName(filled.select(*columns))
+
+
+def split_groups(grouped: DataFrame, group: str = "group_id", seed=presets.SEED, val_ratio: float = presets.VAL_RATIO,
+                 test_ratio: float = presets.TEST_RATIO, **how) -> DataFrame:
+    """Add ``dataset`` so that rows with the same ``group`` get the same one.
+
+    Groups of two and more are placed as a whole by their seeded hash, and single rows then fill each stratum's
+    quotas. So a stratum misses its quotas by no more than its rows in such groups. ``grouped`` should be a written table.
+    """
+    several = grouped.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1").select(group)
+    share = F.conv(F.substring(seeded_hash(seed, "group", group), 1, 8), 16, 10).cast("bigint") / F.lit(2.0 ** 32)
+    dataset = F.when(share < val_ratio, "val").when(share < val_ratio + test_ratio, "test").otherwise("train")
+    placed = materialize(grouped.join(several.withColumn("_given", dataset), group, "left"), "placed-groups")
+    return fill_split(placed, "_given", seed=seed, val_ratio=val_ratio, test_ratio=test_ratio, **how).drop("_given")
+
+
 def select_subset(split: DataFrame, dataset: str = "train",
                   labels: Sequence[str] = tuple(presets.TRAINABLE_LABELS)) -> DataFrame:
     """Rows of one split whose label is exactly one of ``labels``."""

@@ -18,6 +18,8 @@ from stripeforge.functions.codecs import register_jpeg_encoder
 from stripeforge.functions.names import stripe_name
 from stripeforge.operators import images as img
 from stripeforge.operators import rasters as ras
+from stripeforge.operators import similar_images as sim
+from stripeforge.operators import split as sp
 from stripeforge.plans.catalog import catalog, image_files
 from stripeforge.plans.split import split_catalog
 from stripeforge.session import job_dir, materialize, write_new
@@ -51,6 +53,19 @@ def duplicate_rasters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ras.duplicate_rasters(attached, split)
 
 
+def split_similar_images(spark: SparkSession, tables_dir: str, limit: float = sim.SIMILAR, seed=presets.SEED) -> DataFrame:
+    """The catalog split into train, val and test with all images that look alike on one side.
+
+    Images without a complete raster are groups of their own.
+    """
+    keys = catalog_keys(spark, tables_dir, ("diagnosis", "resolution"))
+    pixels = ras.attach_rasters(keys, rasters(spark, tables_dir)).where("status = 'ok'")
+    groups = sim.similar_groups(materialize(sim.gray_cells(pixels), "gray-cells"), limit)
+    grouped = keys.drop("img_path").join(groups, "dsc_file", "left").withColumn("group_id", F.coalesce("group_id", "dsc_file"))
+    return sp.split_groups(materialize(grouped, "grouped-images"), seed=seed).select(
+        "dsc_file", "lesion_type", "diagnosis", "resolution", "group_id", "dataset")
+
+
 def to_rgb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid raster as 3-channel RGB."""
     return img.to_rgb(rasters(spark, tables_dir))
@@ -111,9 +126,9 @@ def normalize_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return img.normalize_pixels(to_rgb(spark, tables_dir))
 
 
-def catalog_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Written ``dsc_file, img_path, lesion_type`` of the catalog, for raster joins."""
-    return materialize(catalog(spark, tables_dir, keep_path=True).select("dsc_file", "img_path", "lesion_type"),
+def catalog_keys(spark: SparkSession, tables_dir: str, more=()) -> DataFrame:
+    """Written ``dsc_file, img_path, lesion_type`` of the catalog and the columns in ``more``, for raster joins."""
+    return materialize(catalog(spark, tables_dir, keep_path=True).select("dsc_file", "img_path", "lesion_type", *more),
                        "catalog-keys")
 
 

@@ -40,21 +40,7 @@ def extend_split(spark: SparkSession, tables_dir: str, since: str = SINCE, seed=
     strata = list(presets.SPLIT_STRATA)
     present = materialize(new.join(earlier, "dsc_file", "left")
                           .select("dsc_file", "lesion_type", *strata, "_was"), "split-input")
-    count = lambda name: F.count(F.when(F.col("_was") == name, 1))
-    taken = present.groupBy(*strata).agg(count("val").alias("_val"), count("test").alias("_test"))
-    same = lambda a, b: [a[c].eqNullSafe(b[c]) for c in strata]
-    quotas = sp.stratum_quotas(present)
-    room = quotas.join(taken, same(quotas, taken)).select(
-        *[quotas[c].alias(f"_{c}") for c in strata],
-        F.greatest(F.lit(0), F.col("val") - F.col("_val")).alias("_val_room"),
-        F.greatest(F.lit(0), F.col("test") - F.col("_test")).alias("_test_room"))
-    fresh = sp.stratum_position(present.where("_was IS NULL"), seed=seed)
-    placed = fresh.join(room, [fresh[c].eqNullSafe(room[f"_{c}"]) for c in strata]).withColumn(
-        "dataset", F.when(F.col("position") <= F.col("_val_room"), "val")
-        .when(F.col("position") <= F.col("_val_room") + F.col("_test_room"), "test").otherwise("train"))
-    columns = ["dsc_file", "lesion_type", *strata, "dataset", "kept"]
-    kept = present.where("_was IS NOT NULL").withColumn("dataset", F.col("_was")).withColumn("kept", F.lit(True))
-    both = kept.select(*columns).unionByName(placed.withColumn("kept", F.lit(False)).select(*columns))
+    both = sp.fill_split(present, "_was", seed=seed).withColumn("kept", F.col("_was").isNotNull()).drop("_was")
     return write_new(both, f"{out_dir or job_dir(spark, 'extended-split')}/split")
 
 
