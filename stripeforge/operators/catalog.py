@@ -123,6 +123,28 @@ def quarantine_descriptions(scan: DataFrame, image_files: DataFrame,
                       *(["body"] if keep_body else []))
 
 
+def lost_records(records: DataFrame, scan: DataFrame, extensions: Sequence[str] = presets.IMAGE_EXTENSIONS,
+                 rules=presets.LABEL_RULES) -> DataFrame:
+    """``image_id, name, reason`` of archive records that cannot enter the catalog.
+
+    ``records`` holds ``image_id, name, described`` (whether a description is stored) and ``image_file`` (null for none), ``scan``
+    the scanned descriptions. The first reason that applies is given: ``no_description``, ``no_image`` (also for
+    files of other types), ``invalid_json``, ``no_size`` or ``unknown_label``.
+    """
+    known = lambda c: F.coalesce(F.col(c), F.lit(presets.UNKNOWN))
+    label, _ = rule_lookup(rules, "_label", "_diagnosis")
+    state = scan.select("dsc_file", "parse_ok", (F.col("pixels_x").isNull() | F.col("pixels_y").isNull()).alias("_no_size"),
+                        known("benign_malignant").alias("_label"), known("diagnosis").alias("_diagnosis"))
+    usable = F.lit(False)
+    for extension in extensions:
+        usable = usable | F.col("image_file").endswith(extension)
+    reason = (F.when(~F.col("described") | F.col("parse_ok").isNull(), "no_description")
+              .when(~F.coalesce(usable, F.lit(False)), "no_image").when(~F.col("parse_ok"), "invalid_json")
+              .when(F.col("_no_size"), "no_size").when(label == presets.UNKNOWN, "unknown_label"))
+    return records.join(state, records["name"] == state["dsc_file"], "left").select(
+        "image_id", "name", reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def update_label(df: DataFrame, wrong: str = "malignant", diagnosis: str = "seborrheic keratosis",
                  correct: str = "benign", label: str = "lesion_type",
                  diagnosis_col: str = "diagnosis") -> DataFrame:
