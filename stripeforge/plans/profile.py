@@ -10,8 +10,9 @@ from stripeforge import presets
 from stripeforge.operators import profile as prof
 from stripeforge.functions.sizes import with_size_measures
 from stripeforge.operators import catalog as cat_ops
-from stripeforge.plans.catalog import catalog, raw_catalog
-from stripeforge.session import materialize
+from stripeforge.operators import growth
+from stripeforge.plans.catalog import catalog, image_files, raw_catalog, scanned
+from stripeforge.session import current_path, job_dir, materialize, write_new
 
 
 def count_by(spark: SparkSession, tables_dir: str,
@@ -77,3 +78,18 @@ def approx_size_quantiles(spark: SparkSession, tables_dir: str,
     """Approximate quantiles of ``sqrt_area``, to choose histogram bin widths."""
     return prof.approx_quantiles(catalog(spark, tables_dir).select("sqrt_area"), "sqrt_area", quantiles)
 
+
+
+def catalog_growth(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Images, malignant ones and size quantiles of the catalog as of each day on which images landed (UTC).
+
+    Keeps a summary of each day in ``<out>/days``. A later run with the same ``out_dir`` reuses those of days whose images
+    are still the same.
+    """
+    out = out_dir or job_dir(spark, "catalog-growth")
+    scan = materialize(scanned(spark, tables_dir), "scanned")
+    built = cat_ops.build_catalog(scan, image_files(spark, tables_dir)).select("dsc_file", "lesion_type", "sqrt_area")
+    landed = materialize(built.join(scan.select("dsc_file", growth.utc_date("modified_at").alias("landed_on")), "dsc_file"), "landed")
+    earlier = current_path(spark, f"{out}/days")
+    days = growth.refresh_summaries(landed, spark.read.parquet(earlier) if earlier else None)
+    return growth.running_profile(write_new(days, f"{out}/days"))
