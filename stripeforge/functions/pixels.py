@@ -1,4 +1,4 @@
-"""Pixel kernels on ``(height, width, channels)`` uint8 NumPy arrays.
+"""Pixel kernels on ``(height, width, channels)`` NumPy arrays, uint8 for images.
 
 Pixel ``(x, y)`` is column ``x`` from the left and row ``y`` from the top,
 counting from 0. All kernels are pure functions of one image; Spark runs
@@ -56,7 +56,7 @@ def pad_small(img: np.ndarray, stripe_h: int) -> np.ndarray:
     h, w = img.shape[:2]
     if h >= stripe_h:
         return img
-    canvas = np.zeros((stripe_h, stripe_h, img.shape[2]), dtype=np.uint8)
+    canvas = np.zeros((stripe_h, stripe_h, img.shape[2]), dtype=img.dtype)
     return _paste(canvas, img, (stripe_h - w) // 2, (stripe_h - h) // 2)
 
 
@@ -98,7 +98,7 @@ def _rotated_sample(img: np.ndarray, angle: float, xs: np.ndarray, ys: np.ndarra
     sx = np.floor(np.round(w / 2.0 + dx * cos_a - dy * sin_a, 9)).astype(np.int64)
     sy = np.floor(np.round(h / 2.0 + dx * sin_a + dy * cos_a, 9)).astype(np.int64)
     inside = (sx >= 0) & (sx < w) & (sy >= 0) & (sy < h)
-    out = np.zeros((len(ys), len(xs), img.shape[2]), dtype=np.uint8)
+    out = np.zeros((len(ys), len(xs), img.shape[2]), dtype=img.dtype)
     out[inside] = img[sy[inside], sx[inside]]
     return out
 
@@ -120,7 +120,7 @@ def center_crop(img: np.ndarray, stripe_w: int, stripe_h: int) -> np.ndarray:
     """The central ``stripe_w`` x ``stripe_h`` box; black where it leaves the image."""
     h, w = img.shape[:2]
     left, top, right, bottom = crop_box(w, h, stripe_w, stripe_h)
-    canvas = np.zeros((bottom - top, right - left, img.shape[2]), dtype=np.uint8)
+    canvas = np.zeros((bottom - top, right - left, img.shape[2]), dtype=img.dtype)
     return _paste(canvas, img, -left, -top)
 
 
@@ -140,6 +140,37 @@ def rotate_crop(img: np.ndarray, angle: float, stripe_w: int, stripe_h: int) ->
     return out
 
 
+class SamplingIndex:
+    """Where each pixel of a stripe comes from, for images of one size and angle.
+
+    Cutting a stripe moves pixels and never mixes them, so the numbered pixels of an image, cut once, tell how to cut
+    all images of that size. Indices are kept, the latest used ones up to ``most_bytes``.
+    """
+
+    def __init__(self, stripe_w: int, stripe_h: int, most_bytes: int = 64 << 20):
+        self.stripe, self.most_bytes, self.held, self.known = (stripe_w, stripe_h), most_bytes, 0, {}
+
+    def of(self, height: int, width: int, angle: float) -> np.ndarray:
+        """For each pixel of the stripe, its pixel in the image counted from 1 row by row; 0 for canvas."""
+        key = height, width, angle
+        index = self.known.pop(key, None)
+        if index is None:
+            numbered = np.arange(1, height * width + 1, dtype=np.int32 if height * width < 2**31 - 1 else np.int64)
+            index = rotate_crop(prepare(numbered.reshape(height, width, 1), self.stripe[1]), angle, *self.stripe)[:, :, 0]
+            self.held += index.nbytes
+            while self.known and self.held > self.most_bytes:
+                self.held -= self.known.pop(next(iter(self.known))).nbytes
+        self.known[key] = index
+        return index
+
+    def cut(self, img: np.ndarray, angle: float) -> np.ndarray:
+        """The RGB stripe of a decoded image: ``rotate_crop(prepare(to_rgb(img)))``."""
+        index = self.of(*img.shape[:2], angle)
+        stripe = img.reshape(-1, img.shape[2])[np.maximum(index, 1) - 1]
+        stripe[index == 0] = 0
+        return to_rgb(stripe)
+
+
 def mirror_lr(img: np.ndarray) -> np.ndarray:
     return img[:, ::-1]
 

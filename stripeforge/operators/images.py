@@ -171,6 +171,7 @@ def _augment_kernel(batches, stripe, policy, default):
     import pyarrow as pa
 
     stripe_w, stripe_h = stripe
+    index = px.SamplingIndex(stripe_w, stripe_h)
     rows = _Rows(pa.schema([("dsc_file", pa.string()), ("lesion_type", pa.string()), ("angle", pa.float64()),
                             ("flip", pa.string()), ("width", pa.int32()), ("height", pa.int32()),
                             ("data", pa.binary())]))
@@ -180,9 +181,8 @@ def _augment_kernel(batches, stripe, policy, default):
             label = cols["lesion_type"][i]
             angles, flips = policy.get(label, default)
             img = px.from_bytes(cols["data"][i], cols["height"][i], cols["width"][i], cols["n_channels"][i])
-            img = px.prepare(px.to_rgb(img), stripe_h)
             for angle in angles:
-                stripe_img = px.rotate_crop(img, angle, stripe_w, stripe_h)
+                stripe_img = index.cut(img, angle)
                 for name in flips:
                     data = np.ascontiguousarray(px.flip(stripe_img, name)).tobytes()
                     rows.add(len(data), dsc_file=cols["dsc_file"][i], lesion_type=label, angle=float(angle),
@@ -197,9 +197,8 @@ def augment(images: DataFrame, stripe=presets.STORED_STRIPE_SIZE, policy=presets
     """Cut each image into its label's rotated, cropped and flipped stripes.
 
     Input: ``dsc_file, lesion_type, width, height, n_channels, data`` of
-    decodable rasters. The image is converted, turned and padded or shrunk
-    once; each angle is sampled only inside the crop window; flips reuse
-    the cropped stripe. Output: ``dsc_file, lesion_type, angle, flip,
+    decodable rasters. Where a stripe's pixels come from is worked out once for
+    each image size and angle; flips reuse the cropped stripe. Output: ``dsc_file, lesion_type, angle, flip,
     width, height, data``.
     """
     ship_package(images.sparkSession)
@@ -235,15 +234,29 @@ def channel_moments(stripes: DataFrame) -> DataFrame:
         (total / n / 255).alias("mean"), (F.sqrt(spread_of) / 255).alias("stddev"))
 
 
-def fill_shares(shapes: DataFrame, stripe=presets.STORED_STRIPE_SIZE) -> DataFrame:
+def _fill_kernel(batches, stripe, policy, default):
+    import pyarrow as pa
+
+    index = px.SamplingIndex(*stripe)
+    for batch in batches:
+        rows = []
+        for r in batch.to_pylist():
+            angles, flips = policy.get(r["lesion_type"], default)
+            for angle in angles:
+                share = float((index.of(r["height"], r["width"], angle) == 0).mean())
+                rows += [r | {"angle": float(angle), "flip": flip, "fill_share": share} for flip in flips]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([
+            ("lesion_type", pa.string()), ("width", pa.int32()), ("height", pa.int32()), ("angle", pa.float64()), ("flip", pa.string()),
+            ("fill_share", pa.float64())]))
+
+
+def fill_shares(shapes: DataFrame, stripe=presets.STORED_STRIPE_SIZE, policy=presets.VARIANT_POLICY,
+                default=presets.DEFAULT_VARIANTS) -> DataFrame:
     """Share of each stripe that shows no pixel of the image, by image size and label.
 
-    ``shapes`` holds distinct ``lesion_type, width, height``. A white image of that size is cut like
-    any other; what is black in its stripes is canvas.
+    ``shapes`` holds distinct ``lesion_type, width, height``; each comes back with its ``angle, flip, fill_share``.
     """
-    white = F.unhex(F.repeat(F.lit("FF"), (F.col("width") * F.col("height")).cast("int")))
-    size = F.concat_ws("x", "width", "height")
-    cut = augment(shapes.select(size.alias("dsc_file"), "lesion_type", "width", "height", F.lit(1).alias("n_channels"),
-                                white.alias("data")), stripe)
-    black = F.length(F.regexp_replace(F.hex("data"), "F", "")) / F.length(F.hex("data"))
-    return cut.select(F.col("dsc_file").alias("size"), "lesion_type", "angle", "flip", black.alias("fill_share"))
+    ship_package(shapes.sparkSession)
+    kernel = functools.partial(_fill_kernel, stripe=tuple(stripe), policy=dict(policy), default=default)
+    return spread(shapes.select("lesion_type", "width", "height")).mapInArrow(
+        kernel, "lesion_type string, width int, height int, angle double, flip string, fill_share double")

@@ -184,6 +184,6 @@ def stripe_quality(spark: SparkSession, tables_dir: str, stripe=presets.STORED_S
                                        & (F.length("data") == ras.expected_bytes()))
                         .select("dsc_file", "lesion_type", "width", "height"), "image-sizes")
     shares = img.fill_shares(sized.select("lesion_type", "width", "height").distinct(), stripe)
-    return (sized.withColumn("size", F.concat_ws("x", "width", "height")).join(shares, ["size", "lesion_type"])
+    return (sized.join(shares, ["lesion_type", "width", "height"])
             .select(stripe_name().alias("stripe_file"), "dsc_file", "fill_share",
                     (F.col("fill_share") > 0.5).alias("mostly_canvas")))

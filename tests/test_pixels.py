@@ -172,3 +172,17 @@ def test_batches_follow_epoch_order_and_carry_stripe_bytes(spark, small_dir, scr
     first = built[(0, 0)]
     assert first.shape == [8, 20, 10, 3]
     assert first.x[3] == [v / 255.0 for v in data[order[3]]]
+
+
+def test_stripes_from_an_index_equal_the_kernels():
+    rng = np.random.default_rng(12)
+    index = px.SamplingIndex(10, 20, most_bytes=5000)
+    for _ in range(3):  # small images, tall ones, and sizes that come again after they were dropped
+        for h, w, c in ((5, 6, 1), (30, 41, 3), (64, 20, 4), (20, 20, 3), (19, 80, 1), (1, 1, 3)):
+            image = rng.integers(0, 256, (h, w, c), dtype=np.uint8)
+            for angle in (0.0, 22.5, 90.0, 112.5):
+                expected = px.rotate_crop(px.prepare(px.to_rgb(image), 20), angle, 10, 20)
+                assert np.array_equal(index.cut(image, angle), expected)
+                white = px.rotate_crop(px.prepare(np.full((h, w, 3), 255, np.uint8), 20), angle, 10, 20)
+                assert np.array_equal(index.of(h, w, angle) == 0, white[:, :, 0] == 0)
+    assert index.held == sum(i.nbytes for i in index.known.values()) <= 5000

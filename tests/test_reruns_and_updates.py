@@ -107,8 +107,8 @@ def test_stripe_quality(spark, small_dir):
     from stripeforge.operators.images import fill_shares
 
     shapes = spark.createDataFrame([("benign", 6, 5), ("benign", 40, 30)], "lesion_type string, width int, height int")
-    level = {r["size"]: r.fill_share for r in fill_shares(shapes).where("angle = 0").collect()}
-    assert level == {"6x5": 0.85, "40x30": 0.0}
+    level = {(r.width, r.height): r.fill_share for r in fill_shares(shapes).where("angle = 0").collect()}
+    assert level == {(6, 5): 0.85, (40, 30): 0.0}
 
 
 def test_extended_split_moves_no_earlier_image(spark, small_dir, scratch_dir):
