@@ -163,12 +163,12 @@ def augment_images(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     stored = write_new(stripes(spark, tables_dir, stripe, keys, source).sortWithinPartitions("stripe_file"),
                        f"{out}/stripes")
     if jpeg:
-        write_stripe_files(stored, f"{out}/stripe_files").write.format("noop").mode("overwrite").save()
+        write_stripe_files(stored, f"{out}/stripe_files")
     return stored
 
 
 def write_stripe_files(stripes: DataFrame, folder: str) -> DataFrame:
-    """Encode each stripe as an RGB JPEG and write it to ``<folder>/<stripe_file>``, when the result is run."""
+    """Encode each stripe as an RGB JPEG and write it to ``<folder>/<stripe_file>``."""
     fn = register_jpeg_encoder(stripes.sparkSession)
     encoded = stripes.select("stripe_file", "width", "height", F.expr(f"{fn}(data, width, height)").alias("jpeg"))
     return write_named_files(encoded, "stripe_file", "jpeg", folder, carry=["width", "height"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stripeforge import presets
 from stripeforge.plans.images import augment_images, write_stripe_files
-from stripeforge.session import job_dir, write_new
+from stripeforge.session import job_dir
 from stripeforge.sources.descriptions import current_versions
 from stripeforge.sources.named_files import write_named_files
 from stripeforge.sources.tables import read_table
@@ -27,7 +27,7 @@ def store_descriptions(spark: SparkSession, tables_dir: str, out_dir: str | None
     current = current_versions(read_table(spark, tables_dir, "descriptions"))
     sized = current.select("dsc_file", "body", F.octet_length("body").cast("bigint").alias("bytes"))
     result = write_named_files(sized, "dsc_file", "body", f"{out}/descriptions", carry=["bytes"])
-    return write_new(result.select(F.col("name").alias("dsc_file"), "bytes", "written"), f"{out}/written")
+    return result.select(F.col("name").alias("dsc_file"), "bytes", "written")
 
 
 def store_stripes(spark: SparkSession, tables_dir: str, stripes_path: str | None = None,
@@ -40,5 +40,4 @@ def store_stripes(spark: SparkSession, tables_dir: str, stripes_path: str | None
     source = (spark.read.parquet(stripes_path) if stripes_path
               else augment_images(spark, tables_dir, stripe=stripe, jpeg=False))
     result = write_stripe_files(source, f"{out}/stripe_files")
-    return write_new(result.where("written").select(F.col("name").alias("stripe_file"), "width", "height"),
-                     f"{out}/written")
+    return result.where("written").select(F.col("name").alias("stripe_file"), "width", "height")

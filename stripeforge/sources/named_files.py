@@ -1,22 +1,25 @@
-"""Write one file per row, named by a column, replacing files atomically.
-
-Each task writes its rows with the file system client of ``pyarrow.fs``
-(local, HDFS, S3 or GCS, from the folder's URI): the content goes to a
-hidden temporary name in the target folder and is then renamed over the
-final name, so readers never see a partial file and a task retried by
-Spark simply writes the same file again. Names that would leave the
-folder (a ``/``) or be hidden from readers (a leading ``_`` or ``.``) are
+"""Write one file per row, named by a column, all or none.
+
+Tasks write with the file system client of ``pyarrow.fs`` (local, HDFS, S3 or GCS, from the folder's URI) into a
+staging folder beside the target. When all tasks are done, Spark's commit moves the files to their names,
+replacing earlier ones. A failed job leaves the target folder as it was, and a task that is run again has a
+staging folder of its own. The commit renames files one by one, as Spark's own committer does.
+
+Names that would leave the folder (a ``/``) or be hidden from readers (a leading ``_`` or ``.``) are
 not written; the row reports ``written = false``.
 """
 
 from __future__ import annotations
 
-import functools
+import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from stripeforge.session import ship_package
 
@@ -38,39 +41,98 @@ def filesystem_for(folder: str):
     return fs.FileSystem.from_uri(folder)
 
 
-def _write_kernel(batches, folder, carry):
-    import pyarrow as pa
+@dataclass
+class _Staged(WriterCommitMessage):
+    """Folder in which a task left its files and its report."""
+
+    folder: str
+
+
+class NamedFiles(DataSource):
+    """Sink for rows of ``name, ok, content`` and further columns, which only go to the report.
+
+    Options: ``path`` and ``run``, a name for the write. Each task's rows go to ``<path>_written/<run>`` without their content.
+    """
 
-    filesystem, root = filesystem_for(folder)
-    filesystem.create_dir(root, recursive=True)
-    for batch in batches:
-        cols = batch.to_pydict()
-        written = []
-        for name, ok, content in zip(cols["name"], cols["ok"], cols["content"]):
-            if not ok or content is None:
-                written.append(False)
-                continue
-            temp = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
-            with filesystem.open_output_stream(temp) as out:
-                out.write(content)
-            filesystem.move(temp, f"{root}/{name}")
-            written.append(True)
-        arrays = [batch.column("name"), pa.array(written, pa.bool_())] + [batch.column(c) for c in carry]
-        yield pa.RecordBatch.from_arrays(arrays, names=["name", "written", *carry])
+    @classmethod
+    def name(cls) -> str:
+        return "named_files"
+
+    def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
+        return _Writer(self.options["path"], self.options["run"])
+
+
+class _Writer(DataSourceArrowWriter):
+    def __init__(self, folder: str, run: str):
+        self.folder, self.run = folder.rstrip("/"), run
+
+    def _places(self):
+        filesystem, root = filesystem_for(self.folder)
+        return filesystem, root, f"{root}_staging/{self.run}", f"{root}_written/{self.run}"
+
+    def write(self, batches) -> WriterCommitMessage:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        filesystem, _, staging, _ = self._places()
+        attempt = f"{staging}/{uuid.uuid4().hex}"
+        filesystem.create_dir(f"{attempt}/files", recursive=True)
+        reports = []
+        for batch in batches:
+            written = []
+            for name, ok, content in zip(*(batch.column(c) for c in ("name", "ok", "content"))):
+                written.append(ok.as_py() and content.is_valid)
+                if written[-1]:
+                    with filesystem.open_output_stream(f"{attempt}/files/{name.as_py()}") as out:
+                        out.write(content.as_buffer())
+            rest = [c for c in batch.schema.names if c not in ("name", "ok", "content")]
+            reports.append(pa.table([batch.column("name"), pa.array(written, pa.bool_()), *map(batch.column, rest)],
+                                    names=["name", "written", *rest]))
+        if reports:
+            pq.write_table(pa.concat_tables(reports), f"{attempt}/report.parquet", filesystem=filesystem)
+        return _Staged(attempt)
+
+    def commit(self, messages) -> None:
+        from pyarrow import fs
+
+        filesystem, root, staging, report = self._places()
+        filesystem.create_dir(root, recursive=True)
+        filesystem.create_dir(report, recursive=True)
+        with ThreadPoolExecutor(32) as pool:
+            for message in messages:
+                found = filesystem.get_file_info(fs.FileSelector(f"{message.folder}/files"))
+                list(pool.map(lambda f: filesystem.move(f.path, f"{root}/{f.base_name}"), found))
+                if filesystem.get_file_info(f"{message.folder}/report.parquet").type != fs.FileType.NotFound:
+                    filesystem.move(f"{message.folder}/report.parquet", f"{report}/{message.folder.rpartition('/')[2]}.parquet")
+        self.abort(messages)
+
+    def abort(self, messages) -> None:
+        """Remove what this run has staged. Tasks that are still stopping may leave files there, which no reader sees."""
+        from pyarrow import fs
+
+        filesystem, _, staging, _ = self._places()
+        for wait in (0.1, 0.5, 0):
+            if filesystem.get_file_info(staging).type == fs.FileType.NotFound:
+                return
+            try:
+                filesystem.delete_dir(staging)
+            except OSError:
+                time.sleep(wait)
 
 
 def write_named_files(df: DataFrame, name: str, content: str, folder: str,
                       carry: Sequence[str] = ()) -> DataFrame:
     """Write ``content`` (binary or text) of each row to ``<folder>/<name>``.
 
-    Returns ``name, written`` and the ``carry`` columns per row; nothing is
-    written before an action runs the returned DataFrame.
+    Returns ``name, written`` and the ``carry`` columns per row, as stored in ``<folder>_written`` with the files.
     """
-    ship_package(df.sparkSession)
-    carry = list(carry)
+    spark = df.sparkSession
+    ship_package(spark)
+    spark.dataSource.register(NamedFiles)
     staged = df.select(F.col(name).alias("name"), acceptable_name(F.col(name)).alias("ok"),
                        F.col(content).cast("binary").alias("content"), *carry)
-    kernel = functools.partial(_write_kernel, folder=folder, carry=carry)
+    run = uuid.uuid4().hex
+    staged.write.format("named_files").mode("append").option("run", run).save(folder)
     types = dict(staged.dtypes)
-    schema = ", ".join(["name string", "written boolean"] + [f"{c} {types[c]}" for c in carry])
-    return staged.mapInArrow(kernel, schema)
+    return spark.read.schema(", ".join(["name string", "written boolean", *[f"{c} {types[c]}" for c in carry]])).parquet(
+        f"{folder.rstrip('/')}_written/{run}")

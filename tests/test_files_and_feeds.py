@@ -25,6 +25,21 @@ def test_named_files_reject_escaping_and_hidden_names(spark, scratch_dir):
     assert len(again) == len(rows) and sorted(os.listdir(folder)) == ["good", "ünï"]
 
 
+def test_a_failed_job_leaves_no_files(spark, scratch_dir):
+    import pytest
+
+    folder = f"{scratch_dir}/files"
+    write_named_files(spark.createDataFrame([("1", "old"), ("x", "old")], "name string, body string"), "name", "body", folder)
+    rows = spark.range(0, 40, 1, 8).selectExpr(
+        "string(id) name", "if(id = 39, raise_error('made up for the test'), concat('new', id)) body")
+    with pytest.raises(Exception, match="made up for the test"):
+        write_named_files(rows, "name", "body", folder)
+    assert sorted(os.listdir(folder)) == ["1", "x"] and open(f"{folder}/1").read() == "old"
+    done = write_named_files(rows.where("id < 39"), "name", "body", folder)
+    assert done.where("written").count() == 39 and open(f"{folder}/1").read() == "new1" and len(os.listdir(folder)) == 40
+    assert write_named_files(rows.where("id < 0"), "name", "body", f"{scratch_dir}/none").count() == 0
+
+
 def test_jpeg_encoder_round_trip_dimensions(spark, scratch_dir):
     fn = register_jpeg_encoder(spark)
     rgb = bytes((x * 25) % 256 for x in range(10 * 20 * 3))
