@@ -35,8 +35,13 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr br img label input picture source".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
+BLOCKS = LEAVES | frozenset("article aside body center div dl footer header main nav ol section table ul".split())
 #: Elements that end an open one of the same group when they start.
 CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
+#: Elements of a page's head. Anything else ends a head that is still open.
+HEAD = frozenset("head title base link meta style script noscript template".split())
+#: Drawings and formulas, which end where a block of text starts, closed or not.
+FOREIGN = ("svg", "math")
 LEAST_NAMED = 3
 
 
@@ -53,6 +58,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if self.silent and tag not in HEAD:
+            self._end_unclosed(tag)
         if tag in EMPTY:
             if tag == "br" and self.blocks and not self.fresh:
                 self.blocks[-1][1].append(" ")
@@ -80,6 +87,14 @@ class Page(HTMLParser):
         self.linked.append(0)
         self.open.append((tag, len(self.parents) - 1))
 
+    def _end_unclosed(self, tag: str) -> None:
+        """End a head, drawing or formula that ``tag`` cannot be part of."""
+        if self.open[-1][0] == "head":
+            self._end("head", ())
+        if tag not in INLINE and tag in BLOCKS:
+            for foreign in FOREIGN:
+                self._end(foreign, {"foreignobject"})
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
@@ -100,6 +115,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.silent and self.open[-1][0] == "head" and not data.isspace():
+            self._end("head", ())
         if self.silent:
             return
         node = self.open[-1][1]

@@ -27,6 +27,17 @@ def test_pages_of_known_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_end_tags_that_may_be_left_out():
+    """Heads without an end tag, and drawings that were never closed."""
+    article = "<article><h2>A title</h2><p>Some words of text.</p><p>And some more of them.</p></article>"
+    expected = "A title\nSome words of text.\nAnd some more of them."
+    pages = [f"<html><head><title>T</title><meta charset=utf-8>{article}", f"<head><title>T</title><style>p{{}}</style><body>{article}</body>",
+             f"<body><svg><path d='M0'/><text>no</text>{article}</body>", f"<svg><g><title>no</title></g></svg>{article}",
+             f"<head><script>var a = '<p>';</script>{article}"]
+    assert trained_model().extract(pages) == [expected] * len(pages)
+    assert trained_model().extract(["<head><title>T</title>Just words."]) == ["Just words."]
+
+
 def test_held_out_pages():
     model, right, total = trained_model(), 0, 0
     for html, kept in labelled_pages(200, seed=77):
