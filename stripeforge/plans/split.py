@@ -98,13 +98,18 @@ def build_manifests(spark: SparkSession, tables_dir: str, out_dir: str | None =
     it and sorted within, so reading a split's part files in name order
     gives the shuffled order without any global sort at read time.
     """
-    out = out_dir or job_dir(spark, "manifests")
-    ranked = man.shuffle_manifest(manifests(spark, tables_dir, seed), seed)
+    return write_manifests(manifests(spark, tables_dir, seed), out_dir or job_dir(spark, "manifests"), seed, file_format)
+
+
+def write_manifests(rows: DataFrame, out_dir: str, seed=presets.SEED, file_format: str = "parquet") -> DataFrame:
+    """Shuffle manifest rows and write them under ``<out>/manifests/dataset=<split>``; returns them as written."""
+    spark = rows.sparkSession
+    ranked = man.shuffle_manifest(rows, seed)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     laid_out = (ranked.repartitionByRange(parts, "dataset", "position")
                 .sortWithinPartitions("dataset", "position"))
     writer = laid_out.write.partitionBy("dataset")
-    path = new_path(spark, f"{out}/manifests")
+    path = new_path(spark, f"{out_dir}/manifests")
     if file_format == "csv":
         writer.option("header", "true").csv(path)
         stored = (spark.read.option("header", "true")

@@ -132,6 +132,24 @@ def test_stripe_changes_lead_from_old_to_new(spark, small_dir):
     assert action("recut") <= names(old) & names(new) and not action("cut") & names(old)
 
 
+def test_refreshed_dataset_cuts_only_what_changed(spark, small_dir, scratch_dir):
+    rows = updates.refresh_dataset(spark, small_dir, out_dir=scratch_dir).collect()
+    changes = {r.stripe_file: r.action for r in updates.stripe_changes(spark, small_dir).collect()}
+    pixels = {r.stripe_file: r.data for r in images.augment_images(spark, small_dir, jpeg=False).collect()}
+    split_of = {r.dsc_file: r for r in updates.extend_split(spark, small_dir).collect()}
+    expected = {}
+    for r in images.stripes(spark, small_dir).select("stripe_file", "dsc_file").collect():
+        image, fresh = split_of[r.dsc_file], changes.get(r.stripe_file) in ("cut", "recut")
+        if image.lesion_type in presets.TRAINABLE_LABELS:
+            expected[r.stripe_file] = (image.dataset, presets.TRAINABLE_LABELS[image.lesion_type], fresh, pixels[r.stripe_file] if fresh else None)
+    assert {r.stripe_file: (r.dataset, r.binary_lesion_type, r.fresh, r.data) for r in rows} == expected and len(rows) == len(expected)
+    assert 0 < sum(r.fresh for r in rows) < len(rows)
+    assert sorted(f for f in os.listdir(f"{scratch_dir}/stripe_files") if f[0] != ".") == sorted(r.stripe_file for r in rows if r.fresh)
+    obsolete = {r.stripe_file for r in spark.read.parquet(f"{scratch_dir}/obsolete_stripes").collect()}
+    assert obsolete == {f for f, action in changes.items() if action == "delete"}
+    assert not any(r.fresh for r in updates.refresh_dataset(spark, small_dir, since="2100-01-01 00:00:00").collect())
+
+
 def _serve(folder, url, body, content_type="application/json"):
     for name, content in ((url_digest(url), body), (url_digest(url) + ".meta", json.dumps({"content_type": content_type}).encode())):
         with open(os.path.join(folder, name), "wb") as file:
