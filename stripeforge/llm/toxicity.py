@@ -164,7 +164,10 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(words.hashes):
             continue
         distinct, which = _distinct(raw, words)
-        place = np.uint64(1) << ((np.roll(words.hashes, 1) ^ np.roll(words.hashes, -1) * np.uint64(3)) >> np.uint64(58))
+        before, after = np.roll(words.hashes, 1), np.roll(words.hashes, -1)
+        filled = words.counts > 0
+        before[words.first[:-1][filled]] = after[words.first[1:][filled] - 1] = 0  # neighbours are words of the same text
+        place = np.uint64(1) << ((before ^ after * np.uint64(3)) >> np.uint64(58))
         toxic = np.asarray(part.column("toxic")).astype(bool)[words.owner()]
         maps = np.zeros((2, len(distinct)), np.uint64)
         np.bitwise_or.at(maps[1], which[toxic], place[toxic])

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from stripeforge.llm.toxicity import EXACT, FUZZY, TermAutomaton, hit_features, score_toxicity
+from stripeforge.llm.toxicity import EXACT, FUZZY, TermAutomaton, _places, hit_features, score_toxicity
 
 
 def distance(a, b):
@@ -40,6 +40,23 @@ def test_quotation_and_abuse_are_told_apart():
                                    [True, False, False, True, False], [True] + [False] * 4, [True] + [False] * 4]
 
 
+def test_places_do_not_depend_on_the_texts_around():
+    rows = [("grumbler", True), ("a grumbler", False), ("", True), ("you grumbler", True), ("one two grumbler", True), (None, False)]
+    batch = pa.record_batch({"text": [t for t, _ in rows], "toxic": [t for _, t in rows]})
+
+    def places(parts):
+        maps = {}
+        for found in _places(iter(parts)):
+            for r in found.to_pylist():
+                clean, bad = maps.get(r["term"], (0, 0))
+                maps[r["term"]] = clean | r["clean"], bad | r["bad"]
+        return maps
+
+    together = places([batch])
+    assert together["grumbler"] != (0, 0)
+    assert together == places([batch.slice(k, 1) for k in (3, 0, 5, 4, 1, 2)]) == places([batch.take([4, 2, 0, 1, 5, 3])])
+
+
 def made_documents(n, seed):
     """Invented prose; in toxic texts some invented terms stand for insults."""
     rng = random.Random(seed)
