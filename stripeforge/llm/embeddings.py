@@ -89,8 +89,10 @@ def lattice_cells(unit: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors scaled to length 1 as rows; shorter ones end in zeros, which changes no cosine among equals in length."""
     counts = np.asarray(pc.list_value_length(vectors))
-    rows = np.asarray(vectors.flatten()).astype(np.float64).reshape(len(counts), -1)
+    rows = np.zeros((len(counts), counts.max(initial=1)))
+    rows[np.arange(rows.shape[1]) < counts[:, None]] = np.asarray(vectors.flatten())
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
@@ -99,10 +101,14 @@ def _enter_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = TABLES * (1 + PROBES)
     for batch in batches:
         for part in (batch.slice(at, 2000) for at in range(0, batch.num_rows, 2000)):
-            cells = lattice_cells(_matrix(part.column("embedding")), np.asarray(part.column("label")).astype(np.int64))
-            ends = pa.array(np.arange(len(cells) + 1, dtype=np.int32) * width)
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.ListArray.from_arrays(ends, pa.array(cells.ravel()))], [*part.schema.names, "cells"])
+            lengths = np.asarray(pc.list_value_length(part.column("embedding")))
+            for length in np.unique(lengths).tolist():  # vectors of different lengths share no cell
+                same = part.filter(pa.array(lengths == length))
+                labels = np.asarray(same.column("label")).astype(np.int64) + (length << 32)
+                cells = lattice_cells(_matrix(same.column("embedding")), labels)
+                ends = pa.array(np.arange(len(cells) + 1, dtype=np.int32) * width)
+                yield pa.RecordBatch.from_arrays(
+                    [*same.columns, pa.ListArray.from_arrays(ends, pa.array(cells.ravel()))], [*same.schema.names, "cells"])
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -179,7 +185,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def link_embeddings(vectors: DataFrame) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for each row of ``vectors`` (``vec_id``, ``embedding``, ``label``)."""
+    """``vec_id, n_links, component_id, kept`` for each row of ``vectors`` (``vec_id``, ``embedding``, ``label``).
+
+    Vectors of different lengths are never linked.
+    """
     ship_package(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding", "label")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))

@@ -54,5 +54,13 @@ def test_equals_comparing_all_pairs(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got if r.vec_id is not None} == want
 
 
+def test_vectors_of_different_lengths(spark):
+    rows = [(1, [1.0, 0.0, 0.0], 0), (2, [1.0, 0.0, 0.0, 0.0], 0), (3, [2.0, 0.01, 0.0], 0), (4, [3.0, 0.0, 0.0, 0.02], 0),
+            (5, [1.0] * 5, 0), (6, [1.0] * 7, 0), (7, [1.0], 0), (8, [5.0], 0)]
+    got = link_embeddings(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA).coalesce(1)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        1: (1, 1), 2: (1, 2), 3: (1, 1), 4: (1, 2), 5: (0, 5), 6: (0, 6), 7: (1, 7), 8: (1, 7)}
+
+
 def test_empty_table(spark):
     assert link_embeddings(spark.createDataFrame([], SCHEMA)).count() == 0
