@@ -61,13 +61,18 @@ def communication_matrix(blocks: list[int], shards: list[int], seed: int) -> lis
 
 
 def shuffle_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFrame:
-    """``df`` with columns ``shard`` (from 0) and ``slot`` (the row's place in its shard, gapless from 0)."""
+    """``df`` with columns ``shard`` (from 0) and ``slot`` (the row's place in its shard, gapless from 0).
+
+    They replace columns of ``df`` with these names. Nulls are values like any other, in every column, and each
+    repeated row has a place of its own. An empty table stays empty.
+    """
     spark = df.sparkSession
+    kept = [c for c in df.columns if c.lower() not in ("shard", "slot")]
     draw = lambda salt: F.xxhash64(F.lit(seed), F.lit(salt), *[df[c] for c in df.columns])
     total = df.count()
     n_blocks, n_parts = -(-max(total, 1) // BLOCK_ROWS), -(-max(total, 1) // (BLOCK_ROWS * shards))
     part_of = lambda c: F.pmod(c, F.lit(n_parts)).cast("int")
-    drawn = df.select(F.struct(*[df[c] for c in df.columns]).alias("row"), draw(1).alias("first"), draw(2).alias("second"))
+    drawn = df.select(F.struct(F.lit(0), *[df[c] for c in kept]).alias("row"), draw(1).alias("first"), draw(2).alias("second"))
     drawn = drawn.withColumn("block", F.pmod("first", F.lit(n_blocks)).cast("int"))
 
     counts = {r["block"]: r["count"] for r in drawn.groupBy("block").count().collect()}
@@ -89,7 +94,7 @@ def shuffle_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 11) ->
     within = Window.partitionBy("shard", "part").orderBy("second", "first")
     return (dealt(drawn).join(starts, ["shard", "part"])
             .withColumn("slot", F.col("start") + F.row_number().over(within) - 1)
-            .select("row.*", F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot")))
+            .select(*[F.col("row")[c].alias(c) for c in kept], F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot")))
 
 
 def _below(place: str):

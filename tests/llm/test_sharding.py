@@ -42,3 +42,12 @@ def test_empty_and_tiny_tables(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert [(r.shard, r.slot) for r in shuffle_into_shards(docs).collect()] == [(0, 0)]
     assert shuffle_into_shards(docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_the_result_are_replaced(spark):
+    docs = spark.createDataFrame([(i, "old", None) for i in range(20)], "slot long, Shard string, text string")
+    got = shuffle_into_shards(docs, 3)
+    assert got.columns == ["text", "shard", "slot"]
+    assert sorted((r.shard, r.slot) for r in got.collect()) == [(k, i) for k in range(3) for i in range(7 - (k == 2))]
+    again = shuffle_into_shards(got.select("shard", "slot"), 2).collect()
+    assert Counter(r.shard for r in again) == {0: 10, 1: 10}
