@@ -3,12 +3,13 @@
 import os
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from compare import assert_same, duck
 from stripeforge.functions.codecs import register_jpeg_encoder
 from stripeforge.plans import feeds_sql
-from stripeforge.sources.named_files import write_named_files
+from stripeforge.sources.named_files import _Writer, write_named_files
 from stripeforge.streaming import description_feeds, fetch_feeds
 
 
@@ -40,6 +41,22 @@ def test_a_failed_job_leaves_no_files(spark, scratch_dir):
     assert write_named_files(rows.where("id < 0"), "name", "body", f"{scratch_dir}/none").count() == 0
 
 
+def test_writing_files_keeps_no_contents_in_memory(scratch_dir):
+    """Each batch arrives in one buffer with its contents."""
+    def batches():
+        for i in range(40):
+            batch = pa.record_batch({"name": [str(i)], "ok": [True], "content": [bytes(1 << 20)], "id": [i]})
+            with pa.ipc.new_stream(sink := pa.BufferOutputStream(), batch.schema) as stream:
+                stream.write_batch(batch)
+            held.append(pa.total_allocated_bytes())
+            yield from pa.ipc.open_stream(sink.getvalue())
+    held = []
+    writer = _Writer(f"{scratch_dir}/files", "run")
+    writer.commit([writer.write(batches())])
+    assert max(held) - held[0] < 10 << 20
+    assert len(os.listdir(f"{scratch_dir}/files")) == 40
+
+
 def test_jpeg_encoder_round_trip_dimensions(spark, scratch_dir):
     fn = register_jpeg_encoder(spark)
     rgb = bytes((x * 25) % 256 for x in range(10 * 20 * 3))
