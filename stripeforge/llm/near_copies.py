@@ -11,10 +11,12 @@ texts form a group.
    text and keeps them in text order. Texts of similarity 0.8 agree on such a pair
    with a chance of about 0.64, so ten pairs miss one link in 30,000.
 3. Texts that share a pair are compared with the most central one among them, the text whose
-   pairs are the most common, which is the original when the others are its copies. Only up
-   to five texts are compared all with all. Keys of two and three pairs in a row split
-   groups that only share a passage, so that close copies in them still meet.
+   pairs are the most common, which is the original when the others are its copies. Up
+   to five texts are compared all with all.
 4. A banded alignment of the shingles decides on each candidate.
+5. Texts that share a pair and are in different groups by then may still be copies, when neither is like the
+   central text. With the shingles of such texts in order from rare to common, two texts of similarity 0.8 share one of
+   the first fifth of theirs. All that do are compared, so no text is left out however many share a pair.
 
 Null and blank texts and rows without ``doc_id`` are in no group with others. Texts
 under five words are grouped only if their words are equal. Rows that repeat an id and
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stripeforge.llm.components import connected_components
@@ -140,10 +142,12 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _candidates(keyed: DataFrame) -> DataFrame:
-    """Pairs ``a > b`` to compare: texts that share a key with the most central text that has it, and few with all."""
-    shared = materialize(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1"), "key"),
-                         "near-copy-keys")
+def _ordered(one, two) -> list:
+    return [F.greatest(one, two).alias("a"), F.least(one, two).alias("b")]
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs ``a > b`` to compare first: texts that share a key with the most central text that has it, and few with all."""
     central = shared.groupBy("doc_id").agg(F.sum("texts").alias("weight"))
     hubs = (shared.where(F.col("texts") > FEW).join(central, "doc_id").groupBy("key")
             .agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("hub"))
@@ -152,7 +156,53 @@ def _candidates(keyed: DataFrame) -> DataFrame:
            .select("others").distinct().select("others", F.explode("others").alias("doc_id"))
            .select("doc_id", F.explode("others").alias("other")))
     return (shared.join(hubs, "key").select("doc_id", "other").union(few).where("doc_id <> other")
-            .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct())
+            .select(*_ordered("doc_id", "other")).distinct())
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (p for b in batches for p in slices(b)):
+        shingles, first, _ = labelled_shingles(part.column("text"))
+        sizes = np.diff(first)
+        ids = np.asarray(part.column("doc_id"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(ids, sizes)), pa.array(np.repeat(sizes, sizes)), pa.array(shingles.view(np.int64))],
+            ["doc_id", "size", "shingle"])
+
+
+def _candidates_across(texts: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Every pair ``a > b`` of texts in different groups that can reach :data:`SIMILARITY`.
+
+    ``grouped`` holds ``doc_id, component`` of the texts to compare. Texts of sizes m and n must share ``SIMILARITY / (1 + SIMILARITY)
+    * (m + n)`` shingles. What follows the first shared one in both, from rare to common, bounds their number.
+    """
+    listed = materialize(texts.join(grouped.hint("merge"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(
+        _list_shingles, "doc_id long, size long, shingle long"), "near-copy-shingles")
+    common = listed.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    of_text = Window.partitionBy("doc_id")
+    unshared = F.col("size") - F.count("*").over(of_text)
+    placed = listed.join(common.hint("merge"), "shingle").withColumn(
+        "place", unshared + F.row_number().over(of_text.orderBy("texts", "shingle")))
+    rare = materialize(placed.where(F.col("place") <= F.col("size") * (1 - SIMILARITY) + 1 + 1e-6).join(
+        grouped.hint("merge"), "doc_id").select("shingle", "doc_id", "size", "place", "component"), "near-copy-rare-shingles")
+    # Two texts in different groups are not both in the group that has most texts with the shingle.
+    largest = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    others = rare.join(largest.hint("merge"), "shingle").where("component <> largest").select(
+        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "place", "component")])
+    most = 1 + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
+    return rare.join(others.hint("merge"), "shingle").where((F.col("component") != F.col("other_component")) & (most >= needed)).select(
+        *_ordered("doc_id", "other_doc_id")).distinct()
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose texts are similar."""
+    pairs = pairs.hint("merge")  # candidates grow with the corpus, so they are never broadcast
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().hint("merge")
+    bodies = materialize(texts.join(involved, "doc_id").dropDuplicates(["doc_id"]), "near-copy-texts")
+    facing = (pairs.join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b")
+              .join(bodies.select(F.col("doc_id").alias("a"), "text"), "a"))
+    return facing.select("a", "b", "text", "other_text").mapInArrow(_align, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -168,15 +218,18 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"))
     keyed = (sketched.join(firsts, ["words_digest", "doc_id"], "left_semi")
              .select("doc_id", F.explode("keys").alias("key")))
-    pairs = materialize(_candidates(keyed), "near-copy-pairs")
-
-    pairs = pairs.hint("merge")  # candidates grow with the corpus, so they are never broadcast
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().hint("merge")
-    bodies = materialize(texts.join(involved, "doc_id").dropDuplicates(["doc_id"]), "near-copy-texts")
-    facing = (pairs.join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b")
-              .join(bodies.select(F.col("doc_id").alias("a"), "text"), "a"))
-    links = facing.select("a", "b", "text", "other_text").mapInArrow(_align, "a long, b long")
-    groups = connected_components(links)
+    shared = materialize(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1"), "key"),
+                         "near-copy-keys")
+    groups = connected_components(_links(materialize(_candidates(shared), "near-copy-pairs"), texts))
+
+    large = shared.where(F.col("texts") > FEW).join(groups.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    split = large.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    apart = materialize(large.join(split.hint("merge"), "key", "left_semi").select("doc_id", "component").distinct(), "near-copy-apart")
+    across = materialize(_candidates_across(texts, apart), "near-copy-pairs")
+    more = materialize(_links(across, texts), "near-copy-links")
+    if not more.isEmpty():
+        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     classes = firsts.join(groups, firsts["doc_id"] == groups["id"], "left").select(
         "words_digest", F.coalesce("component", "doc_id").alias("class_id"))

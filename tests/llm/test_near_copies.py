@@ -56,6 +56,21 @@ def test_equals_comparing_all_pairs(spark):
     assert len(set(got.values())) < len(rows) - 40
 
 
+def test_copies_within_a_family_of_letters(spark):
+    """Letters on one template are about 0.7 alike. Each has one close copy, and none is like the rest."""
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    template, rows = words(170), []
+    for i in range(150):
+        letter = template + words(35)
+        copy = list(letter)
+        for at in (20 + i % 50, 90 + i % 50, 195):
+            copy[at] = words(1)[0]
+        rows += [(2 * i, " ".join(letter)), (2 * i + 1, " ".join(copy))]
+    got = {r.doc_id: r.class_id for r in group_near_copies(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)).collect()}
+    assert got == brute_force(rows) == {i: i - i % 2 for i in range(300)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "  "), (4, "two words"), (5, "Two  words!"), (6, "other words"), (None, "two words"),
             (7, "same " * 5000), (8, "same " * 5000), (8, "same " * 5000)]
