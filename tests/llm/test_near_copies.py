@@ -67,8 +67,10 @@ def test_copies_within_a_family_of_letters(spark):
         for at in (20 + i % 50, 90 + i % 50, 195):
             copy[at] = words(1)[0]
         rows += [(2 * i, " ".join(letter)), (2 * i + 1, " ".join(copy))]
-    got = {r.doc_id: r.class_id for r in group_near_copies(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)).collect()}
+    docs = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    got = {r.doc_id: r.class_id for r in group_near_copies(docs).collect()}
     assert got == brute_force(rows) == {i: i - i % 2 for i in range(300)}
+    assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == list(range(0, 300, 2))
 
 
 def test_odd_rows(spark):
