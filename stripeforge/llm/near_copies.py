@@ -16,7 +16,8 @@ texts form a group.
 4. A banded alignment of the shingles decides on each candidate.
 5. Texts that share a pair and are in different groups by then may still be copies, when neither is like the
    central text. With the shingles of such texts in order from rare to common, two texts of similarity 0.8 share one of
-   the first fifth of theirs. All that do are compared, so no text is left out however many share a pair.
+   the first fifth of theirs. Those that do are compared with two of them, then all that are still in different groups with
+   each other, so no text is left out however many share a pair.
 
 Null and blank texts and rows without ``doc_id`` are in no group with others. Texts
 under five words are grouped only if their words are equal. Rows that repeat an id and
@@ -169,29 +170,44 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["doc_id", "size", "shingle"])
 
 
-def _candidates_across(texts: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Every pair ``a > b`` of texts in different groups that can reach :data:`SIMILARITY`.
+def _rare_shingles(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``shingle, doc_id, size, place`` of the rarest shingles of the texts in ``ids``, as far as other texts in it have them.
 
-    ``grouped`` holds ``doc_id, component`` of the texts to compare. Texts of sizes m and n must share ``SIMILARITY / (1 + SIMILARITY)
-    * (m + n)`` shingles. What follows the first shared one in both, from rare to common, bounds their number.
+    ``place`` counts a text's shingles from rare to common. Two texts of :data:`SIMILARITY` share one of those listed.
     """
-    listed = materialize(texts.join(grouped.hint("merge"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(
+    listed = materialize(texts.join(ids.hint("merge"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(
         _list_shingles, "doc_id long, size long, shingle long"), "near-copy-shingles")
     common = listed.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     of_text = Window.partitionBy("doc_id")
     unshared = F.col("size") - F.count("*").over(of_text)
     placed = listed.join(common.hint("merge"), "shingle").withColumn(
-        "place", unshared + F.row_number().over(of_text.orderBy("texts", "shingle")))
-    rare = materialize(placed.where(F.col("place") <= F.col("size") * (1 - SIMILARITY) + 1 + 1e-6).join(
-        grouped.hint("merge"), "doc_id").select("shingle", "doc_id", "size", "place", "component"), "near-copy-rare-shingles")
+        "place", unshared + F.row_number().over(of_text.orderBy("texts", "shingle"))).drop("texts")
+    return materialize(placed.where(F.col("place") <= F.col("size") * (1 - SIMILARITY) + 1 + 1e-6), "near-copy-rare-shingles")
+
+
+def _candidates_across(rare: DataFrame, grouped: DataFrame, every: bool) -> DataFrame:
+    """Pairs ``a > b`` of texts in different groups that can reach :data:`SIMILARITY`.
+
+    ``rare`` comes from :func:`_rare_shingles`, ``grouped`` holds ``doc_id, component`` of its texts. Texts of sizes m and n must share
+    ``SIMILARITY / (1 + SIMILARITY) * (m + n)`` shingles. What follows the first shared one in both, from rare to common, bounds their
+    number. Without ``every``, texts with a shingle are paired with just two of them, one from the group that has most and one from the rest.
+    """
+    rare = rare.join(grouped.hint("merge"), "doc_id")
     # Two texts in different groups are not both in the group that has most texts with the shingle.
     largest = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    others = rare.join(largest.hint("merge"), "shingle").where("component <> largest").select(
-        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "place", "component")])
+    split = materialize(rare.join(largest.hint("merge"), "shingle").withColumn("among_most", F.expr("component = largest")),
+                        "near-copy-split-shingles")
+    about = ["doc_id", "size", "place", "component"]
+    if every:
+        others = split.where("NOT among_most")
+    else:
+        others = split.groupBy("shingle", "among_most").agg(
+            F.min(F.struct(F.col("place") / F.col("size"), F.xxhash64("shingle", "doc_id"), *about)).alias("one")).select("shingle", "one.*")
+    others = others.select("shingle", *[F.col(c).alias(f"other_{c}") for c in about])
     most = 1 + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
-    return rare.join(others.hint("merge"), "shingle").where((F.col("component") != F.col("other_component")) & (most >= needed)).select(
+    return split.join(others.hint("merge"), "shingle").where((F.col("component") != F.col("other_component")) & (most >= needed)).select(
         *_ordered("doc_id", "other_doc_id")).distinct()
 
 
@@ -205,6 +221,11 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return facing.select("a", "b", "text", "other_text").mapInArrow(_align, "a long, b long")
 
 
+def _with_component(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    return texts.join(groups.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+
+
 def group_near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id, kept`` for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -222,14 +243,16 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
                          "near-copy-keys")
     groups = connected_components(_links(materialize(_candidates(shared), "near-copy-pairs"), texts))
 
-    large = shared.where(F.col("texts") > FEW).join(groups.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    large = _with_component(shared.where(F.col("texts") > FEW).select("key", "doc_id"), groups)
     split = large.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    apart = materialize(large.join(split.hint("merge"), "key", "left_semi").select("doc_id", "component").distinct(), "near-copy-apart")
-    across = materialize(_candidates_across(texts, apart), "near-copy-pairs")
-    more = materialize(_links(across, texts), "near-copy-links")
-    if not more.isEmpty():
-        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+    apart = materialize(large.join(split.hint("merge"), "key", "left_semi").select("doc_id").distinct(), "near-copy-apart")
+    rare = _rare_shingles(texts, apart)
+    # Few comparisons join most groups that belong together. That leaves few pairs for the round that compares all.
+    for every in (False, True):
+        across = _candidates_across(rare, materialize(_with_component(apart, groups), "near-copy-apart"), every)
+        more = materialize(_links(materialize(across, "near-copy-pairs"), texts), "near-copy-links")
+        if not more.isEmpty():
+            groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     classes = firsts.join(groups, firsts["doc_id"] == groups["id"], "left").select(
         "words_digest", F.coalesce("component", "doc_id").alias("class_id"))

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+from stripeforge.llm import near_copies
 from stripeforge.llm.components import connected_components
 from stripeforge.llm.near_copies import group_near_copies, keep_one_of_each
 
@@ -73,6 +74,21 @@ def test_copies_within_a_family_of_letters(spark):
     assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == list(range(0, 300, 2))
 
 
+def test_copies_that_central_texts_miss_take_few_comparisons(spark, monkeypatch):
+    rng = random.Random(3)
+    base, rows = [f"w{rng.randrange(10**6)}" for _ in range(200)], []
+    for i in range(80):
+        copy = list(base)
+        copy[rng.randrange(200)] = f"changed{i}"
+        rows.append((i, " ".join(copy)))
+    compared, links = [], near_copies._links
+    monkeypatch.setattr(near_copies, "_candidates", lambda shared: shared.selectExpr("doc_id AS a", "doc_id AS b").limit(0))
+    monkeypatch.setattr(near_copies, "_links", lambda pairs, texts: compared.append(pairs.count()) or links(pairs, texts))
+    docs = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    assert {r.doc_id: r.class_id for r in group_near_copies(docs).collect()} == brute_force(rows) == dict.fromkeys(range(80), 0)
+    assert sum(compared) < 80 * 79 / 4
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "  "), (4, "two words"), (5, "Two  words!"), (6, "other words"), (None, "two words"),
             (7, "same " * 5000), (8, "same " * 5000), (8, "same " * 5000)]
