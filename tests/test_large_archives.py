@@ -6,6 +6,7 @@ import pytest
 
 from stripeforge.plans import ingest
 from stripeforge.sources.archive_client import RecordedAnswers, fetch_urls
+from stripeforge.sources.descriptions import read_description_files
 from stripeforge.sources.image_folder import decoded, list_files, read_files, read_named, read_rasters
 from stripeforge.sources.named_files import write_named_files
 
@@ -52,3 +53,12 @@ def test_files_read_by_name_equal_those_of_the_folder(spark, scratch_dir):
     listed = list_files(spark, folder)
     assert same(named.select("path", "length"), listed.where("length > 0")) and listed.count() == 6
     assert "MapInArrow" in listed._jdf.queryExecution().toString()
+
+
+def test_a_plan_over_description_files_does_not_list_them(spark, scratch_dir):
+    bodies = [("one", '{"_id": "1"}'), ("two.json", '{\n"_id": "2"}'), ("empty", ""), ("with blank", "{} {}")]
+    write_named_files(spark.createDataFrame(bodies, "name string, body string"), "name", "body", folder := f"{scratch_dir}/files")
+    read = read_description_files(spark, folder)
+    assert not read.inputFiles()
+    assert sorted((r.dsc_file, r.parse_ok, r.image_id) for r in read.collect()) == [
+        ("empty", False, None), ("one", True, "1"), ("two.json", True, "2"), ("with blank", False, None)]
