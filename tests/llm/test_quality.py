@@ -4,8 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stripeforge.llm import quality
-from stripeforge.llm.quality import judge_quality, keep_good, surprise_table, train
+from stripeforge.llm.quality import judge_quality, keep_good, train
 
 SCHEMA = "doc_id long, text string, lang string, kept int"
 
@@ -40,22 +39,45 @@ def test_junk_goes_and_clean_text_stays(spark, rows):
 
 
 def test_probabilities_are_those_of_the_formula(spark, rows):
-    """Add up to one after every context, and equal modified Kneser-Ney worked out by hand for one order."""
-    docs = spark.createDataFrame(rows[:200], SCHEMA)
-    model = train(docs)
-    chances = np.exp(-surprise_table(model).astype(float)).reshape(-1, quality.SYMBOLS)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
-
+    """Add up to one after every context, and equal modified Kneser-Ney worked out by hand for all orders."""
     grams = Counter()
     for _, text, _, _ in rows[:200]:
-        symbols = [quality.LINE_BREAK] * 3 + [int(quality._folding()[ord(c)]) for c in text]
-        grams.update(tuple(symbols[i:i + 4]) for i in range(len(symbols) - 3))
-    having = Counter(grams.values())
-    rest = having[1] / (having[1] + 2 * having[2])
-    cut = [0] + [k - (k + 1) * rest * having[k + 1] / having[k] for k in (1, 2, 3)]
-    gram, n = grams.most_common(1)[0]
-    same = [c for g, c in grams.items() if g[:3] == gram[:3]]
-    key = lambda g: sum(s * quality.SYMBOLS**k for k, s in enumerate(reversed(g)))
-    below = dict(zip(model[2][0], model[2][1]))[key(gram[1:])]
-    want = (n - cut[3] + sum(cut[min(c, 3)] for c in same) * below) / sum(same)
-    assert np.isclose(dict(zip(model[3][0], model[3][1]))[key(gram)], want, rtol=1e-4)
+        padded = "\n" * 3 + text
+        grams.update(padded[i:i + 4] for i in range(len(text)))
+    letters = sorted({gram[-1] for gram in grams})
+    contexts = sorted({gram[:-1] for gram in grams})
+    asked = [(c + letter, grams.get(c + letter, 0)) for c in contexts for letter in letters]
+    chances = dict(train(spark.createDataFrame(asked, "gram string, n long")).collect())
+    sums = [sum(chances[c + letter] for letter in letters) for c in contexts]
+    assert np.allclose(sums, 1, atol=1e-4)
+
+    orders = [grams]
+    for _ in range(3):
+        orders.insert(0, Counter(gram[1:] for gram in orders[0]))
+
+    def by_hand(gram):
+        if not gram:
+            return 1 / len(letters)
+        counts = orders[len(gram) - 1]
+        having = Counter(counts.values())
+        some = [0] + [having[k] + 1e-9 for k in (1, 2, 3, 4)]
+        rest = some[1] / (some[1] + 2 * some[2])
+        cut = [0] + [min(k, max(0.1 * k, k - (k + 1) * rest * some[k + 1] / some[k])) for k in (1, 2, 3)]
+        same = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        n = counts.get(gram, 0)
+        return (n - cut[min(n, 3)] + sum(cut[min(c, 3)] for c in same) * by_hand(gram[1:])) / sum(same)
+
+    for gram, _ in grams.most_common(20) + [a for a in asked if a[1] == 0][:20]:
+        assert np.isclose(chances[gram], by_hand(gram), rtol=1e-4)
+
+
+def test_characters_of_every_script_are_told_apart(spark):
+    """Made-up words of Chinese characters; the junk has others in their place, eleven code points further on."""
+    rng = random.Random(2)
+    words = ["".join(chr(0x4E00 + 50 * rng.randrange(100)) for _ in range(2)) for _ in range(60)]
+    texts = ["".join(rng.choices(words, k=100)) for _ in range(700)]
+    junk = ["".join(chr(ord(c) + 11) for c in text) for text in texts[:20]]
+    docs = spark.createDataFrame([(i, text, "zh") for i, text in enumerate(texts + junk)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.kept for r in judge_quality(docs, docs.where("doc_id < 600").selectExpr("doc_id", "1 AS quality")).collect()}
+    assert not any(got[i] for i in range(700, 720))
+    assert np.mean([got[i] for i in range(600, 700)]) > 0.95
